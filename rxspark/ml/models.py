@@ -59,7 +59,7 @@ def logistic_regression(n_train: int, c: float = 1.0):
 
 def linear_svm(n_train: int, c: float = 1.0):
     """Hinge loss with an L2 penalty; C = 1 in summed-loss form."""
-    return LinearSVC(regParam=1.0 / (c * max(n_train, 1)), standardization=False, maxIter=200,
+    return LinearSVC(regParam=1.0 / (c * max(n_train, 1)), standardization=False, maxIter=100,
                      featuresCol="features", labelCol="label")
 
 
@@ -117,9 +117,13 @@ class RbfSvm:
         rng = np.random.default_rng(self.seed)
         self.w = rng.normal(0.0, math.sqrt(2.0 * self.gamma), size=(self.components, n_features))
         self.b = rng.uniform(0.0, 2 * math.pi, size=self.components)
-        n = train.count()
-        self.svm = LinearSVC(regParam=1.0 / max(n, 1), standardization=False, maxIter=200,
-                             featuresCol="features", labelCol="label").fit(self._project(train))
+        projected = self._project(train.select("features", "label")).cache()
+        n = projected.count()
+        try:
+            self.svm = LinearSVC(regParam=1.0 / max(n, 1), standardization=False, maxIter=100,
+                                 featuresCol="features", labelCol="label").fit(projected)
+        finally:
+            projected.unpersist()
         return self
 
     def predict(self, df: DataFrame, key: str) -> DataFrame:
@@ -143,7 +147,8 @@ class AdaBoost:
     def fit(self, train: DataFrame):
         checkpoint_root(train.sparkSession)
         n = train.count()
-        cur = train.select("features", "label").withColumn("w", F.lit(1.0 / max(n, 1)))
+        cur = train.select("features", "label").withColumn("w", F.lit(1.0 / max(n, 1))).cache()
+        held = [cur]
         for r in range(self.rounds):
             stump = DecisionTreeClassifier(maxDepth=1, weightCol="w", seed=self.seed + r,
                                            featuresCol="features", labelCol="label").fit(cur)
@@ -158,10 +163,15 @@ class AdaBoost:
             self.alphas.append(alpha)
             if err <= 1e-10:
                 break
-            cur = pred.select("features", "label",
+            nxt = pred.select("features", "label",
                               (F.col("w") * F.exp(F.lit(alpha) * F.col("miss"))).alias("w"))
-            if (r + 1) % 10 == 0:
-                cur = cur.checkpoint()
+            nxt = nxt.checkpoint() if (r + 1) % 10 == 0 else nxt.cache()
+            held.append(nxt)
+            if len(held) > 2:
+                held.pop(0).unpersist()
+            cur = nxt
+        for h in held:
+            h.unpersist()
         return self
 
     def predict(self, df: DataFrame, key: str) -> DataFrame:

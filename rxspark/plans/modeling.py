@@ -12,6 +12,7 @@ import os
 import time
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -164,20 +165,30 @@ def model_leaderboard(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(path).orderBy(F.col("test_accuracy").desc())
 
 
-def cross_validate(table: DataFrame, names: Sequence[str] = MODEL_NAMES, k: int = 10, seed: int = 4) -> list[tuple]:
-    """Stratified k-fold scores per model; features refitted on each fold's training part."""
+def cross_validate(table: DataFrame, names: Sequence[str] = MODEL_NAMES, k: int = 10, seed: int = 4,
+                   parallel: int = 4) -> list[tuple]:
+    """Stratified k-fold scores per model; features refitted on each fold's training part.
+
+    The models of one fold are fitted concurrently (Spark runs jobs from several driver
+    threads side by side), and each model's scores are kept apart from the others'.
+    """
     folded = split.stratified_folds(table, KEY, LABEL, k, seed).cache()
     per_model = {n: [] for n in names}
+
+    def run(name, tr, te, n_features):
+        fitted = fit_model(name, tr, n_features)
+        scored = fitted.predict(te, KEY).join(te.select(KEY, "label"), KEY)
+        return name, evaluate.metrics_from_counts(evaluate.confusion_counts(scored, "label"))
+
     try:
-        for f in range(k):
-            prep = Prepared(folded.where(F.col("fold") != f), folded.where(F.col("fold") == f))
-            tr, te = prep.train.cache(), prep.test.cache()
-            for name in names:
-                fitted = fit_model(name, tr, prep.n_features)
-                scored = fitted.predict(te, KEY).join(te.select(KEY, "label"), KEY)
-                per_model[name].append(evaluate.metrics_from_counts(evaluate.confusion_counts(scored, "label")))
-            tr.unpersist()
-            te.unpersist()
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            for f in range(k):
+                prep = Prepared(folded.where(F.col("fold") != f), folded.where(F.col("fold") == f))
+                tr, te = prep.train.cache(), prep.test.cache()
+                for name, m in pool.map(lambda n: run(n, tr, te, prep.n_features), names):
+                    per_model[name].append(m)
+                tr.unpersist()
+                te.unpersist()
     finally:
         folded.unpersist()
     rows = []
