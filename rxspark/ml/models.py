@@ -193,6 +193,7 @@ class KnnClassifier:
     k: int = 5
     key: str = "caseid"
     train: DataFrame | None = None
+    approximate: bool = False
 
     def fit(self, train: DataFrame):
         self.train = train.select(self.key, vector_to_array("features").alias("x"), "label")
@@ -200,7 +201,8 @@ class KnnClassifier:
 
     def predict(self, df: DataFrame, key: str) -> DataFrame:
         q = df.select(key, vector_to_array("features").alias("x"))
-        nb = neighbors.knn_join(q, self.train, key, self.key, "x", "x", self.k, extra=("label",))
+        search = neighbors.approx_knn_join if self.approximate else neighbors.knn_join
+        nb = search(q, self.train, key, self.key, "x", "x", self.k, extra=("label",))
         p = F.aggregate(F.col("neighbors"), F.lit(0.0), lambda acc, s: acc + s["label"]) / F.size("neighbors")
         return nb.select(key, (p >= 0.5).cast("int").alias("prediction"), p.alias("probability"))
 

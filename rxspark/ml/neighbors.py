@@ -144,3 +144,105 @@ def impute_neighbors(df: DataFrame, key: str, scaled: str, k: int = 5, rows_per_
     nb = F.struct(F.col("dist"), F.col("ck").alias("key"))
     return (part.groupBy("qk", "f").agg(F.slice(F.array_sort(F.collect_list(nb)), 1, k).alias("donors"))
             .withColumnRenamed("qk", key))
+
+
+def _projection_blocks(df: DataFrame, vec: str, directions: np.ndarray, blocks: int, fill: float = 0.5) -> list:
+    """Block boundaries per direction from approximate quantiles of the projections."""
+    cols = [F.aggregate(F.zip_with(F.col(vec), F.array(*[F.lit(float(v)) for v in d]),
+                                   lambda a, b: F.when(F.isnan(a), F.lit(fill)).otherwise(a) * b),
+                        F.lit(0.0), lambda acc, t: acc + t).alias(f"_p{i}") for i, d in enumerate(directions)]
+    probs = [i / blocks for i in range(1, blocks)]
+    if not probs:
+        return cols, [[] for _ in directions]
+    row = df.select(*cols).agg(*[F.percentile_approx(f"_p{i}", probs, 10_000).alias(f"q{i}")
+                                 for i in range(len(directions))]).first()
+    return cols, [list(row[f"q{i}"]) for i in range(len(directions))]
+
+
+def _block_of(p: str, bounds: list) -> F.Column:
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < F.col(p)))
+
+
+def approx_pairs(queries: DataFrame, candidates: DataFrame, q_key: str, c_key: str, q_vec: str, c_vec: str,
+                 extra: tuple[str, ...] = (), tables: int = 3, rows_per_block: int = 2_000, seed: int = 0):
+    """Query and candidate frames keyed by ``_pair`` for an approximate neighbour search.
+
+    For each of ``tables`` random directions the points are cut into blocks of about
+    ``rows_per_block`` by their projection (boundaries from approximate quantiles); a
+    query is compared with every candidate of its own block and the two adjacent ones.
+    Nothing limits how many candidates a block holds beyond the equal-count boundaries.
+    """
+    n = candidates.count()
+    blocks = max(1, math.ceil(n / rows_per_block))
+    dim = len(candidates.select(c_vec).first()[0])
+    rng = np.random.default_rng(seed)
+    directions = rng.normal(size=(tables, dim))
+    cproj, bounds = _projection_blocks(candidates, c_vec, directions, blocks)
+    qproj, _ = _projection_blocks(queries, q_vec, directions, 1)
+    qs, cs = [], []
+    for t in range(tables):
+        q = queries.select(F.col(q_key).alias("_qk"), F.col(q_vec).alias("_qx"), qproj[t].alias("_p"))
+        q = q.select("_qk", "_qx", (F.lit(t * (blocks + 2)) + _block_of("_p", bounds[t])).alias("_pair"))
+        c = candidates.select(F.col(c_key).alias("_ck"), F.col(c_vec).alias("_cx"),
+                              *[F.col(e).alias(f"_e{i}") for i, e in enumerate(extra)], cproj[t].alias("_p"))
+        c = c.withColumn("_b", _block_of("_p", bounds[t])).withColumn(
+            "_pair", F.explode(F.array(*[F.lit(t * (blocks + 2)) + F.col("_b") + F.lit(o) for o in (-1, 0, 1)])))
+        qs.append(q)
+        cs.append(c.drop("_p", "_b"))
+    qall, call = qs[0], cs[0]
+    for q, c in zip(qs[1:], cs[1:]):
+        qall, call = qall.unionByName(q), call.unionByName(c)
+    return qall, call
+
+
+def approx_knn_join(queries: DataFrame, candidates: DataFrame, q_key: str, c_key: str, q_vec: str, c_vec: str,
+                    k: int = 5, extra: tuple[str, ...] = (), exclude_self: bool = False, tables: int = 3,
+                    rows_per_block: int = 2_000, seed: int = 0) -> DataFrame:
+    """Like :func:`knn_join`, with candidates from projection blocks (see :func:`approx_pairs`).
+
+    Work grows linearly with the data (each query meets about three blocks per table)
+    instead of quadratically; the k found per query are exact among its candidates.
+    """
+    q, c = approx_pairs(queries, candidates, q_key, c_key, q_vec, c_vec, extra, tables, rows_per_block, seed)
+    ctypes = dict(candidates.dtypes)
+    extra_schema = "".join(f", e{i} {ctypes[e]}" for i, e in enumerate(extra))
+    schema = f"qk {dict(queries.dtypes)[q_key]}, dist double, ck {ctypes[c_key]}{extra_schema}"
+
+    def fn(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
+        cols = ["qk", "dist", "ck"] + [f"e{i}" for i in range(len(extra))]
+        if qpdf.empty or cpdf.empty:
+            return pd.DataFrame(columns=cols)
+        rows = _topk_rows(qpdf["_qk"].to_numpy(), np.stack(qpdf["_qx"].to_numpy()).astype(float),
+                          cpdf["_ck"].to_numpy(), np.stack(cpdf["_cx"].to_numpy()).astype(float),
+                          [cpdf[f"_e{i}"].to_numpy() for i in range(len(extra))], k, exclude_self)
+        return pd.DataFrame(rows, columns=cols)
+
+    part = q.groupBy("_pair").cogroup(c.groupBy("_pair")).applyInPandas(fn, schema).dropDuplicates(["qk", "ck"])
+    nb = F.struct(F.col("dist"), F.col("ck").alias("key"), *[F.col(f"e{i}").alias(e) for i, e in enumerate(extra)])
+    return (part.groupBy("qk").agg(F.slice(F.array_sort(F.collect_list(nb)), 1, k).alias("neighbors"))
+            .withColumnRenamed("qk", q_key))
+
+
+def approx_impute_neighbors(df: DataFrame, key: str, scaled: str, k: int = 5, tables: int = 3,
+                            rows_per_block: int = 2_000, seed: int = 0) -> DataFrame:
+    """Like :func:`impute_neighbors`, with donors from projection blocks (missing values
+    are projected at the middle of the scaled range)."""
+    n_feat = len(df.select(scaled).first()[0])
+    queries = df.where(F.exists(F.col(scaled), lambda v: F.isnan(v)))
+    q, c = approx_pairs(queries, df, key, key, scaled, scaled, (), tables, rows_per_block, seed)
+    key_type = dict(df.dtypes)[key]
+    schema = f"qk {key_type}, f int, dist double, ck {key_type}"
+
+    def fn(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
+        if qpdf.empty or cpdf.empty:
+            return pd.DataFrame(columns=["qk", "f", "dist", "ck"])
+        rows = _impute_rows(qpdf["_qk"].to_numpy(), np.stack(qpdf["_qx"].to_numpy()).astype(float),
+                            cpdf["_ck"].to_numpy(), np.stack(cpdf["_cx"].to_numpy()).astype(float), k, n_feat)
+        return pd.DataFrame(rows, columns=["qk", "f", "dist", "ck"])
+
+    part = q.groupBy("_pair").cogroup(c.groupBy("_pair")).applyInPandas(fn, schema).dropDuplicates(["qk", "f", "ck"])
+    nb = F.struct(F.col("dist"), F.col("ck").alias("key"))
+    return (part.groupBy("qk", "f").agg(F.slice(F.array_sort(F.collect_list(nb)), 1, k).alias("donors"))
+            .withColumnRenamed("qk", key))

@@ -100,6 +100,8 @@ def fit_model(name: str, train: DataFrame, n_features: int, gbt_rounds: int = 20
         return models.AdaBoost(50, seed).fit(train)
     if name == "knn_classifier":
         return models.KnnClassifier(5, KEY).fit(train)
+    if name == "approx_knn_classifier":
+        return models.KnnClassifier(5, KEY, approximate=True).fit(train)
     raise ValueError(f"unknown model {name!r}")
 
 
@@ -123,6 +125,7 @@ random_forest = predict_with("random_forest")
 neural_net = predict_with("neural_net")
 naive_bayes = predict_with("naive_bayes")
 adaboost = predict_with("adaboost")
+approx_knn_classifier = predict_with("approx_knn_classifier")
 
 LEADERBOARD_SCHEMA = ("model string, train_accuracy double, test_accuracy double, precision double, recall double, "
                       "f1 double, f_beta double, seconds double")
@@ -318,7 +321,8 @@ def smote_oversample(spark: SparkSession, root: str, k: int = 5, seed: int = 20)
     return bal.select(KEY, "synthetic", *[F.col("x")[i].alias(c) for i, c in enumerate(NUMERIC_FEATURES)], LABEL)
 
 
-def impute_knn_of(table: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES, k: int = 5) -> DataFrame:
+def impute_knn_of(table: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES, k: int = 5,
+                  approximate: bool = False) -> DataFrame:
     """Fills each missing value with the mean of its k nearest donors that have it.
 
     Features are scaled to [0, 1] over the input for the distance; donors are ranked by
@@ -329,7 +333,8 @@ def impute_knn_of(table: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES, k: i
     rng = clean.min_max(table, cols)
     scaled = table.select(KEY, *cols, F.array(*[
         F.coalesce(clean.min_max_expr(c, *rng[c]), F.lit(float("nan"))) for c in cols]).alias("_s"))
-    donors = neighbors.impute_neighbors(scaled, KEY, "_s", k)
+    search = neighbors.approx_impute_neighbors if approximate else neighbors.impute_neighbors
+    donors = search(scaled, KEY, "_s", k)
     vals = table.select(F.col(KEY).alias("_dk"), F.array(*[F.col(c).cast("double") for c in cols]).alias("_v"))
     exploded = donors.select(KEY, "f", F.explode("donors").alias("d")).select(KEY, "f", F.col("d.key").alias("_dk"))
     filled = (exploded.join(vals, "_dk")
@@ -343,3 +348,8 @@ def impute_knn_of(table: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES, k: i
 
 def impute_knn(spark: SparkSession, root: str) -> DataFrame:
     return impute_knn_of(training_table(spark, root))
+
+
+def approx_impute_knn(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest-neighbour imputation with donors from projection blocks (linear work)."""
+    return impute_knn_of(training_table(spark, root), approximate=True)

@@ -104,3 +104,15 @@ def test_holdout_share_and_determinism(spark):
     assert abs(share - 0.33) < 0.02
     again = split.holdout_split(df.repartition(5), "caseid", 0.33, 0)
     assert sorted(s.collect()) == sorted(again.collect())
+
+
+def test_approx_knn_recall_with_small_blocks(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(400, 3))
+    df = spark.createDataFrame([(int(i), [float(v) for v in x[i]]) for i in range(len(x))], "k long, x array<double>")
+    exact = {r.k: {n.key for n in r.neighbors} for r in neighbors.knn_join(df, df, "k", "k", "x", "x", 5, exclude_self=True).collect()}
+    approx = {r.k: {n.key for n in r.neighbors}
+              for r in neighbors.approx_knn_join(df, df, "k", "k", "x", "x", 5, exclude_self=True,
+                                                 tables=3, rows_per_block=40).collect()}
+    recall = sum(len(exact[k] & approx.get(k, set())) for k in exact) / (5 * len(exact))
+    assert recall >= 0.9
