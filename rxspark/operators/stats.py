@@ -42,11 +42,13 @@ def long_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    partitions: int | None = None) -> dict[str, dict[float, float | None]]:
+                    partitions: int | None = None, keep: list | None = None) -> dict[str, dict[float, float | None]]:
     """Exact quantiles with linear interpolation between order statistics.
 
     Returns ``{column: {p: value}}``; a column without values maps every p to None.
     The work is a shuffle of distinct values, a reliable checkpoint and one windowed pass.
+    When ``keep`` is a list, the checkpointed ``(column_name, value, cnt)`` table is
+    appended to it so that callers can compute more statistics without a new scan.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -56,6 +58,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     ranged = (counts.repartitionByRange(parts, "column_name", "value")
               .withColumn("pid", F.spark_partition_id())
               .checkpoint(eager=True))
+    if keep is not None:
+        keep.append(ranged)
     totals = (ranged.groupBy("pid", "column_name").agg(F.sum("cnt").alias("t"))
               .collect())
     per_col: dict[str, list[tuple[int, int]]] = {}
@@ -147,12 +151,15 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per column."""
     spark = df.sparkSession
     probs = (0.0, 0.25, 0.5, 0.75, 1.0)
-    q = exact_quantiles(df, cols, probs)
+    kept: list = []
+    q = exact_quantiles(df, cols, probs, keep=kept)
     qt = quantile_table(spark, q, probs, ["min", "q1", "median", "q3", "max"])
-    vals = long_values(df, cols)
-    basic = vals.groupBy("column_name").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"))
+    counts = kept[0].select("column_name", "value", "cnt")
+    means = counts.groupBy("column_name").agg(
+        F.sum("cnt").alias("n"), (F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("mean"))
+    dev = F.col("value") - F.col("mean")
+    basic = (counts.join(F.broadcast(means), "column_name").groupBy("column_name", "n", "mean")
+             .agg(F.sqrt(F.try_divide(F.sum(F.col("cnt") * dev * dev), F.col("n") - 1)).alias("stddev")))
     names = spark.createDataFrame([(c,) for c in cols], "column_name string")
     out = (names.join(F.broadcast(basic), "column_name", "left")
            .join(F.broadcast(qt), "column_name", "left"))

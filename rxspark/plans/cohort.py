@@ -62,10 +62,16 @@ def profile_key(c: str):
 
 
 def training_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Builds the training table from the cohort, writes it as Parquet and reads it back."""
+    """Builds the training table from the cohort, writes it as Parquet and reads it back.
+
+    The cohort join runs once and is written first; the sparsity check and the collapse
+    then scan the written cohort instead of repeating the join.
+    """
     out = out or run_folder(spark, "training_table")
+    cohort_path = os.path.join(out, "cohort")
+    cohort_rows(spark, root).write.mode("overwrite").parquet(cohort_path)
     path = os.path.join(out, "training_table")
-    training_table_of(cohort_rows(spark, root)).write.mode("overwrite").parquet(path)
+    training_table_of(spark.read.parquet(cohort_path)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
