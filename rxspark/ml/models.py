@@ -2,7 +2,7 @@
 
 Spark ML estimators are used where Spark has one. Three are composed from its API:
 an RBF-kernel SVM (random Fourier features, Rahimi and Recht 2007, then a linear SVM),
-discrete AdaBoost over decision stumps (Freund and Schapire 1997) and exact k-nearest
+discrete AdaBoost over histogram-searched stumps (Freund and Schapire 1997) and exact k-nearest
 neighbours (:mod:`rxspark.ml.neighbors`). Every fitted model's ``predict`` returns
 ``(key, prediction int, probability double)``, the probability of class 1 being NULL when
 the model has none; with a probability, prediction is 1 exactly when it is at least 0.5.
@@ -20,12 +20,11 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxspark.ml import neighbors
-from rxspark.session import checkpoint_root
 
 
 def _predict_spark(model, df: DataFrame, key: str, has_probability: bool) -> DataFrame:
@@ -132,61 +131,114 @@ class RbfSvm:
 
 @dataclass
 class AdaBoost:
-    """Discrete AdaBoost (SAMME, two classes) over depth-1 trees.
-
-    Each round fits a weighted stump, measures its weighted error, and multiplies the
-    weights of misclassified rows by exp(alpha). Weights live in a column; every few rounds
-    the frame is checkpointed to the shared checkpoint folder so the lineage stays short.
-    The probability is the alpha-weighted vote share for class 1.
+    """Discrete AdaBoost (SAMME, two classes) over weighted Gini stumps.
+
+    Split candidates are up to ``bins`` approximate quantiles per feature, found once, and
+    each row's bin per feature is computed once and cached. A round is then one
+    aggregation: weighted label sums per (feature, bin), combined map-side into at most
+    features x bins rows, from which the driver picks the stump of least weighted Gini
+    impurity and reads its weighted error. Row weights are never stored: they follow from
+    the stumps chosen so far as one column expression, exp(sum of alpha over the stumps
+    that miss the row) / S, where the normaliser S is tracked exactly on the driver (each
+    round multiplies it by 2(1 - err)). A lost cache partition is therefore rebuilt from
+    the training rows alone. A perfect stump gets weight 1 and ends the boosting; a stump
+    no better than chance ends it unused. The probability is the alpha-weighted share of
+    votes for class 1.
     """
     rounds: int = 50
-    seed: int = 0
+    bins: int = 64
     stumps: list = field(default_factory=list)
     alphas: list = field(default_factory=list)
 
+    @staticmethod
+    def _side(j: int, k: int, left: int, right: int, col: str) -> Column:
+        return F.when(F.col(col)[j] <= k, F.lit(left)).otherwise(F.lit(right))
+
     def fit(self, train: DataFrame):
-        checkpoint_root(train.sparkSession)
-        n = train.count()
-        cur = train.select("features", "label").withColumn("w", F.lit(1.0 / max(n, 1))).cache()
-        held = [cur]
-        for r in range(self.rounds):
-            stump = DecisionTreeClassifier(maxDepth=1, weightCol="w", seed=self.seed + r,
-                                           featuresCol="features", labelCol="label").fit(cur)
-            pred = stump.transform(cur).withColumn("miss", (F.col("prediction") != F.col("label")).cast("double"))
-            agg = pred.agg(F.sum(F.col("w") * F.col("miss")).alias("e"), F.sum("w").alias("t")).first()
-            err = (agg["e"] or 0.0) / (agg["t"] or 1.0)
-            if err >= 0.5:
-                break
-            err = max(err, 1e-10)
-            alpha = math.log((1 - err) / err)
-            self.stumps.append(stump)
-            self.alphas.append(alpha)
-            if err <= 1e-10:
-                break
-            nxt = pred.select("features", "label",
-                              (F.col("w") * F.exp(F.lit(alpha) * F.col("miss"))).alias("w"))
-            nxt = nxt.checkpoint() if (r + 1) % 10 == 0 else nxt.cache()
-            held.append(nxt)
-            if len(held) > 2:
-                held.pop(0).unpersist()
-            cur = nxt
-        for h in held:
-            h.unpersist()
+        base = train.select(vector_to_array("features").alias("x"), F.col("label").cast("int").alias("y"))
+        probs = [i / self.bins for i in range(1, self.bins)]
+        cuts = (base.select(F.posexplode("x").alias("j", "v")).groupBy("j")
+                .agg(F.percentile_approx("v", probs, 10000).alias("q"), F.max("v").alias("hi")).collect())
+        if not cuts:
+            return self
+        n_feat = max(r["j"] for r in cuts) + 1
+        thresholds = [[] for _ in range(n_feat)]
+        for r in cuts:
+            thresholds[r["j"]] = sorted({float(t) for t in r["q"] if t < r["hi"]})
+        table = F.array(*[F.array(*[F.lit(t) for t in ts]).cast("array<double>") for ts in thresholds])
+        binned = base.select(
+            F.transform("x", lambda v, j: F.size(F.filter(F.element_at(table, j + 1), lambda t: t < v))).alias("b"),
+            "y").cache()
+        n = binned.count()
+        log_s = math.log(max(n, 1))
+        chosen = []
+        try:
+            for _ in range(self.rounds):
+                missed = F.lit(0.0)
+                for (j, k, left, right), alpha in zip(chosen, self.alphas):
+                    missed = missed + (self._side(j, k, left, right, "b") != F.col("y")).cast("double") * alpha
+                w = F.exp(missed - F.lit(log_s))
+                hist = (binned.select("b", "y", w.alias("w"))
+                        .select(F.posexplode("b").alias("j", "k"), "y", "w")
+                        .groupBy("j", "k").agg(F.sum(F.col("w") * F.col("y")).alias("w1"), F.sum("w").alias("wt"))
+                        .collect())
+                best = _best_stump(hist, n_feat, thresholds)
+                if best is None:
+                    break
+                err, j, k, left, right = best
+                if err >= 0.5:
+                    break
+                chosen.append((j, k, left, right))
+                self.stumps.append((j, thresholds[j][k], left, right))
+                if err <= 0.0:
+                    self.alphas.append(1.0)
+                    break
+                self.alphas.append(math.log((1.0 - err) / err))
+                log_s += math.log(2.0 * (1.0 - err))
+        finally:
+            binned.unpersist()
         return self
 
     def predict(self, df: DataFrame, key: str) -> DataFrame:
         total = sum(self.alphas) or 1.0
-        vote = None
-        out = df.select(key, "features")
-        for i, (stump, alpha) in enumerate(zip(self.stumps, self.alphas)):
-            out = stump.setPredictionCol(f"_p{i}").setProbabilityCol(f"_pr{i}").setRawPredictionCol(f"_r{i}") \
-                .transform(out).drop(f"_pr{i}", f"_r{i}")
-            term = F.col(f"_p{i}") * F.lit(alpha)
-            vote = term if vote is None else vote + term
-        p = (vote / F.lit(total)) if vote is not None else F.lit(0.0)
+        out = df.select(key, vector_to_array("features").alias("_x"))
+        vote = F.lit(0.0)
+        for (j, t, left, right), alpha in zip(self.stumps, self.alphas):
+            vote = vote + F.when(F.col("_x")[j] <= t, F.lit(left)).otherwise(F.lit(right)) * alpha
+        p = vote / F.lit(total)
         return out.select(key, (p >= 0.5).cast("int").alias("prediction"), p.alias("probability"))
 
 
+def _best_stump(hist, n_feat: int, thresholds: list) -> tuple | None:
+    """Least weighted-Gini split from per-(feature, bin) weight sums, with its error.
+
+    Splits leaving a side empty are skipped; ties keep the lower feature and threshold.
+    Returns ``(weighted error, feature, bin, left class, right class)``.
+    """
+    w1 = [np.zeros(len(thresholds[j]) + 1) for j in range(n_feat)]
+    wt = [np.zeros(len(thresholds[j]) + 1) for j in range(n_feat)]
+    for r in hist:
+        w1[r["j"]][r["k"]] = r["w1"]
+        wt[r["j"]][r["k"]] = r["wt"]
+    best, best_score = None, -math.inf
+    for j in range(n_feat):
+        if len(wt[j]) < 2:
+            continue
+        l1, lt = np.cumsum(w1[j])[:-1], np.cumsum(wt[j])[:-1]
+        total1, total = w1[j].sum(), wt[j].sum()
+        r1, rt = total1 - l1, total - lt
+        for k in range(len(lt)):
+            if lt[k] <= 0 or rt[k] <= 0:
+                continue
+            l0, r0 = lt[k] - l1[k], rt[k] - r1[k]
+            score = (l0 * l0 + l1[k] * l1[k]) / lt[k] + (r0 * r0 + r1[k] * r1[k]) / rt[k]
+            if score > best_score * (1 + 1e-12) + 1e-300:
+                left, right = int(l1[k] > l0), int(r1[k] > r0)
+                miss = (l1[k] if left == 0 else l0) + (r1[k] if right == 0 else r0)
+                best, best_score = (float(miss / total), j, k, left, right), score
+    return best
+
+
 @dataclass
 class KnnClassifier:
     """Majority vote of the k nearest training rows (Euclidean, ties by smaller key)."""

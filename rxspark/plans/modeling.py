@@ -97,7 +97,7 @@ def fit_model(name: str, train: DataFrame, n_features: int, gbt_rounds: int = 20
     if name == "rbf_svm":
         return models.RbfSvm(rbf_gamma(train, n_features), seed=seed).fit(train, n_features)
     if name == "adaboost":
-        return models.AdaBoost(50, seed).fit(train)
+        return models.AdaBoost(50).fit(train)
     if name == "knn_classifier":
         return models.KnnClassifier(5, KEY).fit(train)
     if name == "approx_knn_classifier":
@@ -169,29 +169,37 @@ def model_leaderboard(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def cross_validate(table: DataFrame, names: Sequence[str] = MODEL_NAMES, k: int = 10, seed: int = 4,
-                   parallel: int = 4) -> list[tuple]:
+                   parallel: int = 8, folds_at_once: int = 2) -> list[tuple]:
     """Stratified k-fold scores per model; features refitted on each fold's training part.
 
-    The models of one fold are fitted concurrently (Spark runs jobs from several driver
-    threads side by side), and each model's scores are kept apart from the others'.
+    ``folds_at_once`` folds are encoded and cached together, and all their model fits run
+    concurrently from ``parallel`` driver threads (Spark runs jobs from several threads
+    side by side), the iterative models first since they take longest. Only those folds'
+    rows are cached at a time, and each model's scores are kept apart from the others'.
     """
     folded = split.stratified_folds(table, KEY, LABEL, k, seed).cache()
-    per_model = {n: [] for n in names}
+    per_model = {n: [None] * k for n in names}
+    slow_first = sorted(names, key=lambda n: n not in ("adaboost", "rbf_svm", "linear_svm", "gradient_boosting"))
 
-    def run(name, tr, te, n_features):
+    def run(name, f, tr, te, n_features):
         fitted = fit_model(name, tr, n_features)
         scored = fitted.predict(te, KEY).join(te.select(KEY, "label"), KEY)
-        return name, evaluate.metrics_from_counts(evaluate.confusion_counts(scored, "label"))
+        per_model[name][f] = evaluate.metrics_from_counts(evaluate.confusion_counts(scored, "label"))
 
     try:
         with ThreadPoolExecutor(max_workers=parallel) as pool:
-            for f in range(k):
-                prep = Prepared(folded.where(F.col("fold") != f), folded.where(F.col("fold") == f))
-                tr, te = prep.train.cache(), prep.test.cache()
-                for name, m in pool.map(lambda n: run(n, tr, te, prep.n_features), names):
-                    per_model[name].append(m)
-                tr.unpersist()
-                te.unpersist()
+            for first in range(0, k, folds_at_once):
+                held, jobs = [], []
+                for f in range(first, min(first + folds_at_once, k)):
+                    prep = Prepared(folded.where(F.col("fold") != f), folded.where(F.col("fold") == f))
+                    tr, te = prep.train.cache(), prep.test.cache()
+                    held += [tr, te]
+                    jobs += [(name, f, tr, te, prep.n_features) for name in slow_first]
+                jobs.sort(key=lambda j: slow_first.index(j[0]))
+                for fut in [pool.submit(run, *j) for j in jobs]:
+                    fut.result()
+                for h in held:
+                    h.unpersist()
     finally:
         folded.unpersist()
     rows = []

@@ -116,3 +116,55 @@ def test_approx_knn_recall_with_small_blocks(spark):
                                                  tables=3, rows_per_block=40).collect()}
     recall = sum(len(exact[k] & approx.get(k, set())) for k in exact) / (5 * len(exact))
     assert recall >= 0.9
+
+
+def brute_adaboost(x, y, rounds):
+    """SAMME with exhaustive weighted-Gini stumps (x <= a distinct value), lowest feature and value on ties."""
+    n, d = x.shape
+    w = np.full(n, 1.0 / n)
+    stumps = []
+    for _ in range(rounds):
+        best, best_score = None, -math.inf
+        for j in range(d):
+            for t in np.unique(x[:, j])[:-1]:
+                left = x[:, j] <= t
+                parts = []
+                for side in (left, ~left):
+                    w1, wt = w[side & (y == 1)].sum(), w[side].sum()
+                    parts.append((wt - w1, w1, wt))
+                score = sum((a * a + b * b) / c for a, b, c in parts)
+                if score > best_score * (1 + 1e-12) + 1e-300:
+                    best, best_score = (j, t, int(parts[0][1] > parts[0][0]), int(parts[1][1] > parts[1][0])), score
+        j, t, lc, rc = best
+        pred = np.where(x[:, j] <= t, lc, rc)
+        err = w[pred != y].sum() / w.sum()
+        if err >= 0.5:
+            break
+        if err <= 0:
+            stumps.append((best, 1.0))
+            break
+        alpha = math.log((1 - err) / err)
+        stumps.append((best, alpha))
+        w = w * np.exp(alpha * (pred != y))
+        w = w / w.sum()
+    vote = sum(a * np.where(x[:, j] <= t, lc, rc) for (j, t, lc, rc), a in stumps)
+    return vote / sum(a for _, a in stumps)
+
+
+def test_adaboost_matches_exhaustive_stumps(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    from rxspark.ml.models import AdaBoost
+
+    rng = np.random.default_rng(3)
+    n = 240
+    x = rng.integers(0, 4, size=(n, 3)).astype(float)
+    noise = rng.random(n) < 0.2
+    y = (((x[:, 0] >= 2) & (x[:, 1] <= 1)) | (x[:, 2] == 3)).astype(int)
+    y = np.where(noise, 1 - y, y)
+    rows = [(i, [float(v) for v in x[i]], float(y[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "k long, x array<double>, label double") \
+        .select("k", array_to_vector("x").alias("features"), "label")
+    got = {r.k: r.probability for r in AdaBoost(12).fit(df).predict(df, "k").collect()}
+    want = brute_adaboost(x, y, 12)
+    assert max(abs(got[i] - want[i]) for i in range(n)) < 1e-9
