@@ -25,6 +25,21 @@ def count_by(df: DataFrame, keys: Sequence[str], alias: str = "n", counted=None)
     return df.groupBy(*keys).agg(agg.alias(alias))
 
 
+def count_join_pairs(left: DataFrame, right: DataFrame, on: str, left_keys: Sequence[str],
+                     right_keys: Sequence[str], alias: str = "n") -> DataFrame:
+    """Rows of ``left JOIN right USING (on)`` per group of left and right keys, never forming the pairs.
+
+    Each side is first counted per join key and its own group keys (partial aggregates,
+    so a join key holding a third of all rows shrinks to one row per group before any
+    shuffle); the counts are joined and their products summed. The result equals
+    grouping the inner join and counting its rows, NULL join keys matching nothing.
+    """
+    lc = left.groupBy(on, *left_keys).agg(F.count("*").alias("_left_n"))
+    rc = right.groupBy(on, *right_keys).agg(F.count("*").alias("_right_n"))
+    return (lc.join(rc, on).groupBy(*left_keys, *right_keys)
+            .agg(F.sum(F.col("_left_n") * F.col("_right_n")).alias(alias)))
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in a total order, numbered 1..k.
 

@@ -56,27 +56,17 @@ def reaction_counts(spark: SparkSession, root: str) -> DataFrame:
     return rel.count_by(read_table(spark, root, "ae_reac"), ["pt"])
 
 
-def drug_outcome_join(drug: DataFrame, outc: DataFrame, outcomes=None, drugs=None) -> DataFrame:
-    """Drug rows joined to outcome rows of the same report; every matching pair is a row."""
-    if drugs is not None:
-        drug = drug.where(F.col("drugname").isin(list(drugs)))
-    if outcomes is not None:
-        outc = outc.where(F.col("outc_cod").isin(list(outcomes)))
-    return drug.join(outc.select("primaryid", "outc_cod"), "primaryid")
-
-
 def drug_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Joined drug x hospitalisation rows per drug name and active ingredient."""
+    """Joined drug x hospitalisation rows per drug name and active ingredient, counted without forming the pairs."""
     drug = read_table(spark, root, "ae_drug").select("primaryid", "drugname", "prod_ai")
-    joined = drug_outcome_join(drug, read_table(spark, root, "ae_outc"), outcomes=("HO",))
-    return rel.count_by(joined, ["drugname", "prod_ai", "outc_cod"])
+    outc = read_table(spark, root, "ae_outc").where(F.col("outc_cod") == "HO")
+    return rel.count_join_pairs(drug, outc, "primaryid", ["drugname", "prod_ai"], ["outc_cod"])
 
 
 def steroid_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Joined outcome rows per outcome code for albuterol and three corticosteroids."""
-    drug = read_table(spark, root, "ae_drug").select("primaryid", "drugname")
-    joined = drug_outcome_join(drug, read_table(spark, root, "ae_outc"), drugs=STEROID_OUTCOME_DRUGS)
-    return rel.count_by(joined, ["drugname", "outc_cod"])
+    drug = read_table(spark, root, "ae_drug").where(F.col("drugname").isin(list(STEROID_OUTCOME_DRUGS)))
+    return rel.count_join_pairs(drug, read_table(spark, root, "ae_outc"), "primaryid", ["drugname"], ["outc_cod"])
 
 
 def normalize_age_weight(spark: SparkSession, root: str) -> DataFrame:

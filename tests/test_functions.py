@@ -76,3 +76,15 @@ def test_unit_draw_range_and_determinism(spark):
     again = spark.range(2000).repartition(5).select("id", C.unit_draw(7, "id").alias("u")).orderBy("id")
     assert vals == [r.u for r in again.collect()]
     assert 0.4 < sum(vals) / len(vals) < 0.6
+
+
+def test_count_join_pairs_equals_counting_the_join(spark):
+    from rxspark.operators import relational as rel
+
+    # Made-up rows: key 1 is hot on both sides, NULL keys and NULL group values included.
+    left = spark.createDataFrame([(1, "a")] * 30 + [(1, "b"), (2, "a"), (None, "a"), (3, None), (3, None)],
+                                 "k int, g string")
+    right = spark.createDataFrame([(1, "x")] * 20 + [(1, "y"), (3, "x"), (None, "x"), (4, "x")], "k int, h string")
+    got = sorted(rel.count_join_pairs(left, right, "k", ["g"], ["h"]).collect(), key=str)
+    want = sorted(left.join(right, "k").groupBy("g", "h").agg(F.count("*").alias("n")).collect(), key=str)
+    assert got == want
