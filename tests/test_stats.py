@@ -98,3 +98,19 @@ def test_collapse_by_min_prefers_label_then_values_nulls_last(spark):
     order = [(-F.col("y")).alias("ny"), clean.nulls_last_key("v")]
     got = {r.k: (r.v, r.y) for r in clean.collapse_by_min(df, "k", order, ["k", "v", "y"]).collect()}
     assert got == {1: ("b", 1), 2: ("z", 0)}
+
+
+def test_approx_quartiles_within_rank_error(spark, small):
+    from rxspark.plans import utilization
+    from rxspark.sources.tables import read_table
+
+    got = {r.column_name: r for r in utilization.approx_quartiles(spark, small).collect()}
+    pdf = utilization.measures(read_table(spark, small, "utilization")).toPandas()
+    assert set(got) == {c for c in utilization.MEASURES if pdf[c].notna().any()}
+    for c, r in got.items():
+        v = np.sort(pdf[c].dropna().to_numpy())
+        n = len(v)
+        for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            lo, hi = np.searchsorted(v, q, "left"), np.searchsorted(v, q, "right")
+            target = p * n
+            assert lo <= target + n / 1000 + 1 and hi >= target - n / 1000 - 1
