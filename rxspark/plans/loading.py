@@ -87,16 +87,16 @@ class LoadResult:
 
 
 def load_typed(df: DataFrame, schema: T.StructType, target: str, error_dir: str,
-               max_errors: int = 0, staging: str | None = None) -> LoadResult:
+               max_errors: int = 0) -> LoadResult:
     """Loads rows by column position into ``schema``, diverting rows that fail a type.
 
     A row is rejected when any non-NULL value fails its type (integers must be an optional
-    sign and digits). Rows are classified in one pass into a staging table; rejects are
-    counted from it and written with their original text and a reason to ``error_dir``.
-    Above ``max_errors`` rejects the target is not written.
+    sign and digits). Rejects, few by nature, are written first with their original text
+    and a reason, and counted from that folder; above ``max_errors`` the target is not
+    written. Otherwise a second, column-pruned pass over the source writes the typed rows.
+    Nothing but the rejects and the target is written.
     """
     spark = df.sparkSession
-    staging = staging or os.path.join(os.path.dirname(target.rstrip("/")), "_load_staging")
     text = df.select(*[F.col(c).cast("string").alias(f"_t{i}") for i, c in enumerate(df.columns)])
     typed, bad = [], []
     for i, f in enumerate(schema.fields):
@@ -107,17 +107,13 @@ def load_typed(df: DataFrame, schema: T.StructType, target: str, error_dir: str,
             v = src.try_cast(f.dataType)
         typed.append(v.alias(f.name))
         bad.append(F.when(src.isNotNull() & v.isNull(), F.lit(f.name)))
-    classified = text.select(
-        F.struct(*typed).alias("row"),
-        F.struct(*[F.col(f"_t{i}").alias(c) for i, c in enumerate(df.columns)]).alias("source"),
-        F.concat_ws(",", *bad).alias("failed"))
-    classified.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    rejected = staged.where(F.col("failed") != "").select(
-        "source.*", F.concat(F.lit("type mismatch: "), F.col("failed")).alias("reason"))
-    accepted = staged.where(F.col("failed") == "").select("row.*")
+    failed = F.concat_ws(",", *bad)
+    text.where(failed != "").select(
+        *[F.col(f"_t{i}").alias(c) for i, c in enumerate(df.columns)],
+        F.concat(F.lit("type mismatch: "), failed).alias("reason")).write.mode("overwrite").parquet(error_dir)
+    rejected = spark.read.parquet(error_dir)
     n_bad = rejected.count()
-    rejected.write.mode("overwrite").parquet(error_dir)
+    accepted = text.where(failed == "").select(*typed)
     if n_bad > max_errors:
         return LoadResult(accepted, rejected, n_bad, False,
                           f"{n_bad} rejected rows exceed the limit of {max_errors}; target not written")
@@ -135,8 +131,7 @@ def load_typed_utilization(spark: SparkSession, root: str, max_errors: int = 0,
     """
     out = out or run_folder(spark, "load_typed_utilization")
     res = load_typed(read_table(spark, root, "utilization"), UTILIZATION_SCHEMA,
-                     os.path.join(out, "typed"), os.path.join(out, "errors"), max_errors,
-                     os.path.join(out, "staging"))
+                     os.path.join(out, "typed"), os.path.join(out, "errors"), max_errors)
     return res.accepted
 
 

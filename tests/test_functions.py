@@ -88,3 +88,22 @@ def test_count_join_pairs_equals_counting_the_join(spark):
     got = sorted(rel.count_join_pairs(left, right, "k", ["g"], ["h"]).collect(), key=str)
     want = sorted(left.join(right, "k").groupBy("g", "h").agg(F.count("*").alias("n")).collect(), key=str)
     assert got == want
+
+
+def test_load_typed_diverts_rejects_and_honours_limit(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from rxspark.plans.loading import load_typed
+
+    # Made-up rows: "12x" and "1.5" are not integers, "abc" is not a double; NULLs are fine.
+    src = spark.createDataFrame([("1", "2.5"), ("12x", "1"), (None, None), ("1.5", "abc"), ("-7", "3")],
+                                "a string, b string")
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("x", T.DoubleType())])
+    failed = load_typed(src, schema, str(tmp_path / "t1"), str(tmp_path / "e1"), max_errors=0)
+    assert not failed.written and failed.rejected_count == 2
+    assert not (tmp_path / "t1").exists()
+    assert sorted((r.a, r.reason) for r in failed.rejected.collect()) == [
+        ("1.5", "type mismatch: n,x"), ("12x", "type mismatch: n")]
+    ok = load_typed(src, schema, str(tmp_path / "t2"), str(tmp_path / "e2"), max_errors=2)
+    assert ok.written
+    assert sorted(ok.accepted.collect(), key=str) == sorted([(1, 2.5), (None, None), (-7, 3.0)], key=str)
