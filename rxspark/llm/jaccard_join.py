@@ -138,8 +138,9 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def chosen_buckets(sets: DataFrame) -> DataFrame:
     """``node``, ``set_key`` and the bucket's ``total`` sets, for buckets worth comparing.
 
-    A bucket of at most ``SMALL_BUCKET`` sets is final; only the sets of larger ones are split again,
-    down to the last level.
+    A bucket of at most ``SMALL_BUCKET`` sets is final, and so is one that keeps most of the sets of the
+    bucket above it: these agree in so many tokens that splitting would only repeat them. Only the
+    sets of other buckets are split again, down to the last level.
     """
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,21 +149,23 @@ def chosen_buckets(sets: DataFrame) -> DataFrame:
                 tokens = np.frombuffer(b"".join(part.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
                 for nodes in starts if "node" not in batch.schema.names else [part.column("node").to_numpy().view(np.uint64)]:
                     rows, below = children(tokens, np.broadcast_to(nodes, len(tokens)))
-                    yield pa.RecordBatch.from_arrays([part.column("set_key").take(pa.array(rows)),
-                                                      pa.array(below.view(np.int64))], ["set_key", "node"])
+                    yield pa.RecordBatch.from_arrays([part.column("set_key").take(pa.array(rows)), pa.array(below.view(np.int64)),
+                                                      part.column("above").take(pa.array(rows))], ["set_key", "node", "above"])
 
     starts, out = first_nodes(runs_needed()), None
-    here = sets.select("set_key", "tokens")
+    here = sets.select("set_key", "tokens", F.lit(None).cast("long").alias("above"))
     for depth in range(1, DEPTH + 1):
-        level = saved(here.mapInArrow(grow, "set_key binary, node long"), "join-level")
-        totals = saved(level.groupBy("node").agg(F.count(F.lit(1)).alias("total")).where("total > 1"), "join-totals")
-        final = totals if depth == DEPTH else totals.where(F.col("total") <= SMALL_BUCKET)
-        done = level.join(final, "node").select("node", "set_key", "total")
+        level = saved(here.mapInArrow(grow, "set_key binary, node long, above long"), "join-level")
+        totals = saved(level.groupBy("node").agg(F.count(F.lit(1)).alias("total"), F.max("above").alias("above"))
+                       .where("total > 1"), "join-totals")
+        complete = (F.col("total") <= SMALL_BUCKET) | F.coalesce(F.col("total") >= SIMILARITY * F.col("above"), F.lit(False))
+        final = totals if depth == DEPTH else totals.where(complete)
+        done = level.join(final.drop("above"), "node").select("node", "set_key", "total")
         out = done if out is None else out.unionByName(done)
-        crowded = totals.where(F.col("total") > SMALL_BUCKET)
+        crowded = totals.where(~complete).select("node", F.col("total").alias("above"))
         if depth == DEPTH or crowded.isEmpty():
             return out
-        here = level.join(crowded.select("node"), "node", "left_semi").join(sets.select("set_key", "tokens"), "set_key")
+        here = level.drop("above").join(crowded, "node").join(sets.select("set_key", "tokens"), "set_key")
 
 
 def in_blocks(members: DataFrame, group: str, blocks) -> DataFrame:

@@ -179,7 +179,7 @@ def repeated_windows(texts: DataFrame, members: DataFrame) -> DataFrame:
                 ["bucket", "stretch", "low", "high"])
 
     stretches = members.where("mixed").groupBy("bucket", "stretch").agg(
-        F.sum("copies").alias("n"), F.min(F.struct("text_key", "at", "before", "after")).alias("one"))
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "at", "before", "after")).alias("one"))
     wanted = stretches.groupBy(F.col("one.text_key").alias("text_key")).agg(F.collect_list(
         F.struct("bucket", "stretch", "n", "one.at", "one.before", "one.after")).alias("wanted"))
     pieces = texts.join(wanted, "text_key").select("text", "wanted").mapInArrow(
@@ -198,13 +198,13 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     sample = saved(sample_texts(texts), "cover-sample")
     shared = sample.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("stretch").alias("a"),
                                           F.max("stretch").alias("b")).where("n > 1")
-    members = saved(sample.join(shared.select("bucket", (F.col("a") != F.col("b")).alias("mixed")), "bucket")
-                    .groupBy(*sample.columns, "mixed").agg(F.count(F.lit(1)).alias("copies")), "shared-anchors")
+    members = saved(sample.join(shared.select("bucket", (F.col("a") != F.col("b")).alias("mixed")), "bucket"),
+                    "shared-anchors")
     partly = members.where("mixed").join(repeated_windows(texts, members), ["bucket", "stretch"])
     whole = members.where("not mixed").select("text_key", "at", (-F.col("before")).alias("low"), F.col("after").alias("high"))
     return (whole.unionByName(partly.select("text_key", "at", "low", "high")).groupBy("text_key")
-            .agg(F.collect_list(F.struct((F.col("at") + F.col("low")).alias("start"),
-                                         (F.col("at") + F.col("high") + MIN_BYTES).alias("end"))).alias("spans")))
+            .agg(F.collect_set(F.struct((F.col("at") + F.col("low")).alias("start"),
+                                        (F.col("at") + F.col("high") + MIN_BYTES).alias("end"))).alias("spans")))
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
