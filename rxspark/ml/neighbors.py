@@ -1,22 +1,25 @@
-"""Exact k-nearest-neighbour search as a distributed block join.
+"""k-nearest-neighbour search: exact as a distributed block join, or approximate within blocks of near points.
 
-Query rows are split into ``A`` blocks and candidate rows into ``B`` blocks by a hash of
+In the exact search, query rows are split into ``A`` blocks and candidate rows into ``B`` blocks by a hash of
 their key. Each (query block, candidate block) pair is one co-group: query rows are copied
 to the ``B`` pairs of their block and candidate rows to the ``A`` pairs of theirs. Inside a
 co-group NumPy computes the distances and keeps the ``k`` best candidates per query (ties
 by smaller key); a final aggregate per query merges the at most ``k x B`` survivors.
 No task ever holds more than one query block and one candidate block, and nothing passes
-through the driver. The work is quadratic, which is the price of exactness.
+through the driver. The work is quadratic, which is the price of exactness; the approximate search
+(:class:`SpillTree`) is close to linear.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _blocks(n: int, rows_per_block: int) -> int:
@@ -32,26 +35,33 @@ def _replicate(df: DataFrame, key: str, own: int, other: int, own_is_query: bool
     return out.withColumn("_pair", F.col("_other") * own + F.col("_own")).drop("_own", "_other")
 
 
-def _topk_rows(qk, qx, ck, cx, cextra, k, exclude_self, chunk=512):
+CELLS = 1 << 22
+
+
+def _topk_rows(qk, qx, ck, cx, cextra, k, exclude_self):
+    """The k nearest candidates of every query, ties by smaller key.
+
+    Distances come from a matrix product for as many queries at a time as keep the matrix at
+    ``CELLS`` numbers. Everything within rounding of the k-th distance is then measured exactly.
+    """
     out = []
     if len(ck) == 0:
         return out
-    order_keys = ck
-    for s in range(0, len(qk), chunk):
-        q = qx[s:s + chunk]
-        d2 = ((q[:, None, :] - cx[None, :, :]) ** 2).sum(axis=2)
-        for i in range(q.shape[0]):
-            row = d2[i]
-            keyq = qk[s + i]
-            idx = np.lexsort((order_keys, row))
-            taken = 0
-            for j in idx:
-                if exclude_self and order_keys[j] == keyq:
-                    continue
-                out.append((keyq, float(math.sqrt(row[j])), order_keys[j], *[e[j] for e in cextra]))
-                taken += 1
-                if taken == k:
-                    break
+    norms = (cx ** 2).sum(axis=1)
+    nth = min(k + bool(exclude_self), len(ck)) - 1
+    step = max(1, CELLS // len(ck))
+    for s in range(0, len(qk), step):
+        q = qx[s:s + step]
+        own = (q ** 2).sum(axis=1)
+        rough = norms - 2 * (q @ cx.T) + own[:, None]
+        limit = np.partition(rough, nth, axis=1)[:, nth] + 1e-9 * (1 + own + norms.max())
+        for i in range(len(q)):
+            near = np.flatnonzero(rough[i] <= limit[i])
+            if exclude_self:
+                near = near[ck[near] != qk[s + i]]
+            exact = ((q[i] - cx[near]) ** 2).sum(axis=1)
+            for j in np.lexsort((ck[near], exact))[:k]:
+                out.append((qk[s + i], float(np.sqrt(exact[j])), ck[near[j]], *[e[near[j]] for e in cextra]))
     return out
 
 
@@ -146,103 +156,161 @@ def impute_neighbors(df: DataFrame, key: str, scaled: str, k: int = 5, rows_per_
             .withColumnRenamed("qk", key))
 
 
-def _projection_blocks(df: DataFrame, vec: str, directions: np.ndarray, blocks: int, fill: float = 0.5) -> list:
-    """Block boundaries per direction from approximate quantiles of the projections."""
-    cols = [F.aggregate(F.zip_with(F.col(vec), F.array(*[F.lit(float(v)) for v in d]),
-                                   lambda a, b: F.when(F.isnan(a), F.lit(fill)).otherwise(a) * b),
-                        F.lit(0.0), lambda acc, t: acc + t).alias(f"_p{i}") for i, d in enumerate(directions)]
-    probs = [i / blocks for i in range(1, blocks)]
-    if not probs:
-        return cols, [[] for _ in directions]
-    row = df.select(*cols).agg(*[F.percentile_approx(f"_p{i}", probs, 10_000).alias(f"q{i}")
-                                 for i in range(len(directions))]).first()
-    return cols, [list(row[f"q{i}"]) for i in range(len(directions))]
-
+@dataclass
+class SpillTree:
+    """Cuts points into blocks of similar size, with overlaps at the cuts.
 
-def _block_of(p: str, bounds: list) -> F.Column:
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < F.col(p)))
-
-
-def approx_pairs(queries: DataFrame, candidates: DataFrame, q_key: str, c_key: str, q_vec: str, c_vec: str,
-                 extra: tuple[str, ...] = (), tables: int = 3, rows_per_block: int = 2_000, seed: int = 0):
-    """Query and candidate frames keyed by ``_pair`` for an approximate neighbour search.
+    Each node is cut at the median along the direction in which its points vary most. A candidate close
+    to a cut belongs to both sides, so that a query, which goes to one side only, still
+    finds its neighbours. The overlap narrows as nodes grow, so copies stay below about three per point.
+    """
 
-    For each of ``tables`` random directions the points are cut into blocks of about
-    ``rows_per_block`` by their projection (boundaries from approximate quantiles); a
-    query is compared with every candidate of its own block and the two adjacent ones.
-    Nothing limits how many candidates a block holds beyond the equal-count boundaries.
+    direction: np.ndarray | None = None
+    cut: float = 0.0
+    margin: float = 0.0
+    sides: tuple = ()
+
+    @classmethod
+    def grow(cls, points: np.ndarray, leaf: float) -> SpillTree:
+        """``leaf``: how many of these (sampled) points a block should have at most."""
+        if len(points) <= leaf:
+            return cls()
+        direction = np.linalg.eigh(np.cov(points.T).reshape(points.shape[1], -1))[1][:, -1]
+        along = points @ direction
+        cut = float(np.median(along))
+        right = along > cut
+        if not right.any():
+            right = along >= cut
+        if right.all():
+            return cls()
+        share = min(0.3, 0.2 * (leaf / len(points)) ** 0.5)
+        margin = float(np.quantile(np.abs(along - cut), 2 * share))
+        return cls(direction, cut, margin, (cls.grow(points[~right], leaf), cls.grow(points[right], leaf)))
+
+    def blocks(self, x: np.ndarray, spill: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and their block names; with ``spill`` a row may have several."""
+        todo, rows, names = [(self, np.arange(len(x)), 1)], [], []
+        while todo:
+            node, at, name = todo.pop()
+            if not node.sides:
+                rows.append(at)
+                names.append(np.full(len(at), name & (1 << 62) - 1, np.int64))
+                continue
+            along = x[at] @ node.direction - node.cut
+            margin = node.margin + 1e-12 if spill else 0.0
+            todo.append((node.sides[0], at[along <= margin], 2 * name))
+            todo.append((node.sides[1], at[along > -margin], 2 * name + 1))
+        return np.concatenate(rows), np.concatenate(names)
+
+
+def _smallest_keys(df: DataFrame, same: list[str], key: str, k: int) -> DataFrame:
+    """Of rows that are equal in ``same``, the k with the smallest keys. Spark drops the others before
+    the shuffle, so any number of equal rows is harmless."""
+    place = F.row_number().over(Window.partitionBy(*same).orderBy(key))
+    return df.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
+
+
+def _in_blocks(df: DataFrame, trees: dict, vec: str, spill: bool) -> DataFrame:
+    """``df`` (with a ``_search`` column naming the tree) with the ``_block`` of every row."""
+    def place(batches):
+        for batch in batches:
+            for search, part in batch.groupby("_search"):
+                rows, names = trees[search].blocks(np.nan_to_num(np.stack(part[vec].to_numpy()).astype(float)), spill)
+                yield part.iloc[rows].assign(_block=names)
+
+    return df.mapInPandas(place, T.StructType([*df.schema.fields, T.StructField("_block", T.LongType())]))
+
+
+def _grow_trees(candidates: DataFrame, vec: str, rows_per_block: int, sample: int) -> dict:
+    """A tree per ``_search``, from about ``sample`` rows of each, drawn by a hash of their key."""
+    sizes = {r["_search"]: r["count"] for r in candidates.groupBy("_search").count().collect()}
+    if not sizes:
+        return {}
+    share = F.create_map(*[F.lit(v) for s, n in sizes.items() for v in (s, min(1.0, sample / n))])
+    drawn = candidates.where(F.pmod(F.xxhash64("_ck"), F.lit(1 << 20)) < share[F.col("_search")] * (1 << 20)) \
+        .select("_search", vec).toPandas()
+    trees = dict.fromkeys(sizes, SpillTree())
+    for search, part in drawn.groupby("_search"):
+        points = np.nan_to_num(np.stack(part[vec].to_numpy()).astype(float))
+        trees[search] = SpillTree.grow(points, max(8.0, rows_per_block * len(points) / sizes[search]))
+    return trees
+
+
+def _search_blocks(queries: DataFrame, candidates: DataFrame, trees: dict, k: int, extra: int, schema: str) -> DataFrame:
+    """The k nearest candidates in each query's block, as rows of ``schema``.
+
+    Queries with equal vectors are searched once and then joined to the result, so that they don't fill one block.
     """
-    n = candidates.count()
-    blocks = max(1, math.ceil(n / rows_per_block))
-    dim = len(candidates.select(c_vec).first()[0])
-    rng = np.random.default_rng(seed)
-    directions = rng.normal(size=(tables, dim))
-    cproj, bounds = _projection_blocks(candidates, c_vec, directions, blocks)
-    qproj, _ = _projection_blocks(queries, q_vec, directions, 1)
-    qs, cs = [], []
-    for t in range(tables):
-        q = queries.select(F.col(q_key).alias("_qk"), F.col(q_vec).alias("_qx"), qproj[t].alias("_p"))
-        q = q.select("_qk", "_qx", (F.lit(t * (blocks + 2)) + _block_of("_p", bounds[t])).alias("_pair"))
-        c = candidates.select(F.col(c_key).alias("_ck"), F.col(c_vec).alias("_cx"),
-                              *[F.col(e).alias(f"_e{i}") for i, e in enumerate(extra)], cproj[t].alias("_p"))
-        c = c.withColumn("_b", _block_of("_p", bounds[t])).withColumn(
-            "_pair", F.explode(F.array(*[F.lit(t * (blocks + 2)) + F.col("_b") + F.lit(o) for o in (-1, 0, 1)])))
-        qs.append(q)
-        cs.append(c.drop("_p", "_b"))
-    qall, call = qs[0], cs[0]
-    for q, c in zip(qs[1:], cs[1:]):
-        qall, call = qall.unionByName(q), call.unionByName(c)
-    return qall, call
+    def fn(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
+        cols = ["rep", "dist", "ck", *[f"e{i}" for i in range(extra)]]
+        rows = [] if qpdf.empty or cpdf.empty else _topk_rows(
+            qpdf["_rep"].to_numpy(), np.nan_to_num(np.stack(qpdf["_qx"].to_numpy()).astype(float)), cpdf["_ck"].to_numpy(),
+            np.nan_to_num(np.stack(cpdf["_cx"].to_numpy()).astype(float)), [cpdf[f"_e{i}"].to_numpy() for i in range(extra)],
+            k, False)
+        found = pd.DataFrame(rows, columns=cols)
+        return found.assign(search=qpdf["_search"].iloc[0] if len(qpdf) else 0)
+
+    known = queries.where(F.col("_search").isin(list(trees)))
+    different = known.groupBy("_search", "_qx").agg(F.min("_qk").alias("_rep"))
+    q = _in_blocks(different, trees, "_qx", False).groupBy("_search", "_block")
+    found = q.cogroup(_in_blocks(candidates, trees, "_cx", True).groupBy("_search", "_block")).applyInPandas(fn, schema)
+    asked = known.join(different, ["_search", "_qx"]).select(
+        F.col("_search").alias("search"), F.col("_qk").alias("qk"), F.col("_rep").alias("rep"))
+    return asked.join(found, ["search", "rep"]).drop("rep")
 
 
 def approx_knn_join(queries: DataFrame, candidates: DataFrame, q_key: str, c_key: str, q_vec: str, c_vec: str,
-                    k: int = 5, extra: tuple[str, ...] = (), exclude_self: bool = False, tables: int = 3,
-                    rows_per_block: int = 2_000, seed: int = 0) -> DataFrame:
-    """Like :func:`knn_join`, with candidates from projection blocks (see :func:`approx_pairs`).
+                    k: int = 5, extra: tuple[str, ...] = (), exclude_self: bool = False, rows_per_block: int = 4_000,
+                    sample: int = 100_000) -> DataFrame:
+    """Like :func:`knn_join`, but each query only meets the candidates of one block of a :class:`SpillTree`.
 
-    Work grows linearly with the data (each query meets about three blocks per table)
-    instead of quadratically; the k found per query are exact among its candidates.
+    Of candidates with equal vectors only those that could be chosen take part. Work grows with the number of rows
+    instead of its square. ``sample`` bounds the rows from which the driver grows the tree.
     """
-    q, c = approx_pairs(queries, candidates, q_key, c_key, q_vec, c_vec, extra, tables, rows_per_block, seed)
     ctypes = dict(candidates.dtypes)
-    extra_schema = "".join(f", e{i} {ctypes[e]}" for i, e in enumerate(extra))
-    schema = f"qk {dict(queries.dtypes)[q_key]}, dist double, ck {ctypes[c_key]}{extra_schema}"
-
-    def fn(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        cols = ["qk", "dist", "ck"] + [f"e{i}" for i in range(len(extra))]
-        if qpdf.empty or cpdf.empty:
-            return pd.DataFrame(columns=cols)
-        rows = _topk_rows(qpdf["_qk"].to_numpy(), np.stack(qpdf["_qx"].to_numpy()).astype(float),
-                          cpdf["_ck"].to_numpy(), np.stack(cpdf["_cx"].to_numpy()).astype(float),
-                          [cpdf[f"_e{i}"].to_numpy() for i in range(len(extra))], k, exclude_self)
-        return pd.DataFrame(rows, columns=cols)
-
-    part = q.groupBy("_pair").cogroup(c.groupBy("_pair")).applyInPandas(fn, schema).dropDuplicates(["qk", "ck"])
+    types = [ctypes[e] for e in extra]
+    schema = f"rep {dict(queries.dtypes)[q_key]}, dist double, ck {ctypes[c_key]}" + "".join(
+        f", e{i} {t}" for i, t in enumerate(types)) + ", search long"
+    q = queries.select(F.lit(0).cast("long").alias("_search"), F.col(q_key).alias("_qk"), F.col(q_vec).alias("_qx"))
+    c = _smallest_keys(candidates.select(F.lit(0).cast("long").alias("_search"), F.col(c_key).alias("_ck"), F.col(c_vec).alias("_cx"),
+                                         *[F.col(e).alias(f"_e{i}") for i, e in enumerate(extra)]), ["_cx"], "_ck", k + 1)
+    part = _search_blocks(q, c, _grow_trees(c, "_cx", rows_per_block, sample), k + exclude_self, len(extra), schema)
+    if exclude_self:
+        part = part.where("ck <> qk")
     nb = F.struct(F.col("dist"), F.col("ck").alias("key"), *[F.col(f"e{i}").alias(e) for i, e in enumerate(extra)])
-    return (part.groupBy("qk").agg(F.slice(F.array_sort(F.collect_list(nb)), 1, k).alias("neighbors"))
-            .withColumnRenamed("qk", q_key))
+    return part.groupBy("qk").agg(F.slice(F.array_sort(F.collect_list(nb)), 1, k).alias("neighbors")).withColumnRenamed("qk", q_key)
 
 
-def approx_impute_neighbors(df: DataFrame, key: str, scaled: str, k: int = 5, tables: int = 3,
-                            rows_per_block: int = 2_000, seed: int = 0) -> DataFrame:
-    """Like :func:`impute_neighbors`, with donors from projection blocks (missing values
-    are projected at the middle of the scaled range)."""
-    n_feat = len(df.select(scaled).first()[0])
-    queries = df.where(F.exists(F.col(scaled), lambda v: F.isnan(v)))
-    q, c = approx_pairs(queries, df, key, key, scaled, scaled, (), tables, rows_per_block, seed)
-    key_type = dict(df.dtypes)[key]
-    schema = f"qk {key_type}, f int, dist double, ck {key_type}"
-
-    def fn(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or cpdf.empty:
-            return pd.DataFrame(columns=["qk", "f", "dist", "ck"])
-        rows = _impute_rows(qpdf["_qk"].to_numpy(), np.stack(qpdf["_qx"].to_numpy()).astype(float),
-                            cpdf["_ck"].to_numpy(), np.stack(cpdf["_cx"].to_numpy()).astype(float), k, n_feat)
-        return pd.DataFrame(rows, columns=["qk", "f", "dist", "ck"])
+def approx_impute_neighbors(df: DataFrame, key: str, scaled: str, k: int = 5, rows_per_block: int = 4_000,
+                            sample: int = 100_000) -> DataFrame:
+    """Like :func:`impute_neighbors`, with donors from the blocks of a :class:`SpillTree`.
 
-    part = q.groupBy("_pair").cogroup(c.groupBy("_pair")).applyInPandas(fn, schema).dropDuplicates(["qk", "f", "ck"])
-    nb = F.struct(F.col("dist"), F.col("ck").alias("key"))
-    return (part.groupBy("qk", "f").agg(F.slice(F.array_sort(F.collect_list(nb)), 1, k).alias("donors"))
-            .withColumnRenamed("qk", key))
+    A row can only be compared with a donor on the features that both have. So there is one search for
+    each set of present features, missing feature and set of shared features that occurs, and its tree
+    is grown on the shared features alone.
+    """
+    n_feat = len(df.select(scaled).first()[0])
+    has = F.aggregate(F.transform(scaled, lambda v, i: F.when(F.isnan(v), 0).otherwise(F.pow(F.lit(2.0), i)).cast("long")),
+                      F.lit(0).cast("long"), lambda a, b: a + b)
+    rows = df.select(F.col(key).alias("_ck"), F.col(scaled).alias("_cx"), has.alias("_has"))
+    held = [r["_has"] for r in rows.select("_has").distinct().collect()]
+    searches = sorted({(q, f, q & d) for q in held for d in held for f in range(n_feat)
+                       if not q >> f & 1 and d >> f & 1 and q & d})
+    schema = f"rep {dict(df.dtypes)[key]}, dist double, ck {dict(df.dtypes)[key]}, search long"
+    if not searches:
+        return df.sparkSession.createDataFrame([], f"`{key}` {dict(df.dtypes)[key]}, f int, donors array<struct<dist:double,key:{dict(df.dtypes)[key]}>>")
+    listed = F.array(*[F.struct(F.lit(i).cast("long").alias("id"), F.lit(q).cast("long").alias("q"), F.lit(f).alias("f"),
+                                F.lit(m).cast("long").alias("shared")) for i, (q, f, m) in enumerate(searches)])
+    shared = lambda x: F.transform(x, lambda v, i: F.when(F.col("s.shared").bitwiseAND(F.pow(F.lit(2.0), i).cast("long")) > 0, v)
+                                   .otherwise(F.lit(0.0)))
+    asked = rows.select("*", F.explode(F.filter(listed, lambda s: s["q"] == F.col("_has"))).alias("s")).select(
+        F.col("s.id").alias("_search"), F.col("_ck").alias("_qk"), shared("_cx").alias("_qx"))
+    fits = lambda s: (s["q"].bitwiseAND(F.col("_has")) == s["shared"]) & ~F.isnan(F.get("_cx", s["f"]))
+    donors = _smallest_keys(rows.select("*", F.explode(F.filter(listed, fits)).alias("s")).select(
+        F.col("s.id").alias("_search"), "_ck", shared("_cx").alias("_cx")), ["_search", "_cx"], "_ck", k)
+    part = _search_blocks(asked, donors, _grow_trees(donors, "_cx", rows_per_block, sample), k, 0, schema)
+    searched = F.element_at(listed, (F.col("search") + 1).cast("int"))
+    scale = F.sqrt(F.lit(float(n_feat)) / F.bit_count(searched["shared"]))
+    nb = F.struct((F.col("dist") * scale).alias("dist"), F.col("ck").alias("key"))
+    return (part.select("qk", searched["f"].alias("f"), nb.alias("nb")).groupBy("qk", "f")
+            .agg(F.slice(F.array_sort(F.collect_list("nb")), 1, k).alias("donors")).withColumnRenamed("qk", key))

@@ -112,12 +112,43 @@ def test_approx_knn_recall_with_small_blocks(spark):
     df = spark.createDataFrame([(int(i), [float(v) for v in x[i]]) for i in range(len(x))], "k long, x array<double>")
     exact = {r.k: {n.key for n in r.neighbors} for r in neighbors.knn_join(df, df, "k", "k", "x", "x", 5, exclude_self=True).collect()}
     approx = {r.k: {n.key for n in r.neighbors}
-              for r in neighbors.approx_knn_join(df, df, "k", "k", "x", "x", 5, exclude_self=True,
-                                                 tables=3, rows_per_block=40).collect()}
+              for r in neighbors.approx_knn_join(df, df, "k", "k", "x", "x", 5, exclude_self=True, rows_per_block=40).collect()}
     recall = sum(len(exact[k] & approx.get(k, set())) for k in exact) / (5 * len(exact))
     assert recall >= 0.9
 
 
+def test_approx_search_agrees_over_many_blocks(spark):
+    """Rows with missing values get the exact donors, and rows with many equal one-hot features the exact class."""
+    rng = np.random.default_rng(0)
+    n = 3000
+    x = np.column_stack([rng.integers(0, 90, n) / 90, np.round(rng.normal(0.5, 0.12, n), 2), rng.integers(0, 50, n) / 50])
+    x[rng.random((n, 3)) < 0.2] = np.nan
+    x[:600] = [0.5, 0.5, np.nan]
+    df = spark.createDataFrame([(i, [float(v) for v in r]) for i, r in enumerate(x)], "k long, x array<double>")
+
+    def filled(donors):
+        return {(r.k, r.f): np.mean([x[d.key, r.f] for d in r.donors]) for r in donors.collect()}
+
+    exact = filled(neighbors.impute_neighbors(df, "k", "x"))
+    approx = filled(neighbors.approx_impute_neighbors(df, "k", "x", rows_per_block=100))
+    assert exact.keys() == approx.keys()
+    assert np.mean([abs(exact[c] - approx[c]) < 1e-9 for c in exact]) >= 0.9
+
+    hot = np.column_stack([np.eye(8)[rng.integers(0, 8, n)], np.eye(5)[rng.integers(0, 5, n)], rng.integers(0, 30, n) / 30])
+    label = (hot[:, 0] + hot[:, 8] + hot[:, -1] + rng.normal(0, 0.2, n) > 0.8) * 1.0
+    df = spark.createDataFrame([(i, [float(v) for v in r], float(y)) for i, (r, y) in enumerate(zip(hot, label))],
+                               "k long, x array<double>, y double")
+    asked, known = df.where("k % 4 = 0").select("k", "x"), df.where("k % 4 > 0")
+
+    def voted(found):
+        return {r.k: sum(m.y for m in r.neighbors) > 2.5 for r in found.collect()}
+
+    exact = voted(neighbors.knn_join(asked, known, "k", "k", "x", "x", 5, ("y",)))
+    approx = voted(neighbors.approx_knn_join(asked, known, "k", "k", "x", "x", 5, ("y",), rows_per_block=75))
+    assert exact.keys() == approx.keys()
+    assert np.mean([exact[c] == approx[c] for c in exact]) >= 0.9
+
+
 def brute_adaboost(x, y, rounds):
     """SAMME with exhaustive weighted-Gini stumps (x <= a distinct value), lowest feature and value on ties."""
     n, d = x.shape
