@@ -25,17 +25,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxspark.ml import neighbors
+from rxspark.session import run_folder
+
+
+def fatal_probability() -> Column:
+    """Probability of class 1; zero from a model that was fitted on class 0 alone."""
+    return F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
 
 
 def _predict_spark(model, df: DataFrame, key: str, has_probability: bool) -> DataFrame:
     out = model.transform(df)
     if has_probability:
-        p = vector_to_array("probability")[1]
+        p = fatal_probability()
         return out.select(key, (p >= 0.5).cast("int").alias("prediction"), p.alias("probability"))
     return out.select(key, F.col("prediction").cast("int").alias("prediction"),
                       F.lit(None).cast("double").alias("probability"))
 
 
+def fit_spark(estimator, train: DataFrame):
+    """Fits a Spark ML estimator and returns the model without its training summary.
+
+    A summary holds the session, and scoring sends the model with its summary to the tasks. That
+    fails ("Task not serializable") once the session has observed any metric. A model read back
+    from storage has no summary.
+    """
+    model = estimator.fit(train)
+    if not getattr(model, "hasSummary", False):
+        return model
+    path = run_folder(train.sparkSession, "fitted_model")
+    model.write().save(path)
+    return type(model).load(path)
+
+
 @dataclass
 class SparkModel:
     """A fitted Spark ML model with the uniform ``predict``."""
@@ -46,9 +67,6 @@ class SparkModel:
     def predict(self, df: DataFrame, key: str) -> DataFrame:
         return _predict_spark(self.model, df, key, self.has_probability)
 
-    def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
-
 
 def logistic_regression(n_train: int, c: float = 1.0):
     """L2 logistic regression: 1/2 |w|^2 + C * summed log-loss, as Spark's mean-loss form."""
@@ -119,8 +137,7 @@ class RbfSvm:
         projected = self._project(train.select("features", "label")).cache()
         n = projected.count()
         try:
-            self.svm = LinearSVC(regParam=1.0 / max(n, 1), standardization=False, maxIter=100,
-                                 featuresCol="features", labelCol="label").fit(projected)
+            self.svm = fit_spark(linear_svm(n), projected)
         finally:
             projected.unpersist()
         return self
@@ -257,8 +274,3 @@ class KnnClassifier:
         nb = search(q, self.train, key, self.key, "x", "x", self.k, extra=("label",))
         p = F.aggregate(F.col("neighbors"), F.lit(0.0), lambda acc, s: acc + s["label"]) / F.size("neighbors")
         return nb.select(key, (p >= 0.5).cast("int").alias("prediction"), p.alias("probability"))
-
-
-def save_spark_model(model, path: str) -> str:
-    model.write().overwrite().save(path)
-    return path

@@ -249,6 +249,27 @@ def auto_deskew(df: DataFrame, key: str, cols: Sequence[str], threshold: float =
     return df.select(key, F.explode(parts).alias("t")).select(key, "t.column_name", "t.lambda", "t.value")
 
 
+def deskew_by_log_or_power(df: DataFrame, key: str, cols: Sequence[str], threshold: float = 1.0,
+                           power: int = 10) -> DataFrame:
+    """Logarithm of right-skewed columns and a high power of left-skewed ones; no fitted parameter.
+
+    A column is treated when its corrected skewness lies beyond the threshold, and shifted by
+    |min| + 0.01 first when its minimum is not positive. Output is long:
+    ``(key, column_name, transform, value)``; NULL stays NULL.
+    """
+    skewness = {r["column_name"]: r["skewness"] for r in stats.moments(df, cols).collect()}
+    treated = [c for c in cols if skewness.get(c) is not None and abs(skewness[c]) > threshold]
+    if not treated:
+        return df.sparkSession.createDataFrame([], f"{key} bigint, column_name string, transform string, value double")
+    lowest = df.agg(*[F.min(c).alias(c) for c in treated]).first()
+    values = []
+    for c in treated:
+        x = F.col(c) + F.lit(abs(lowest[c]) + 0.01 if lowest[c] <= 0 else 0.0)
+        name, value = ("log", F.log(x)) if skewness[c] > 0 else ("power", F.pow(x, F.lit(power)))
+        values.append(F.struct(F.lit(c).alias("column_name"), F.lit(name).alias("transform"), value.alias("value")))
+    return df.select(key, F.inline(F.array(*values)))
+
+
 def log_likelihood_box_cox(values: Sequence[float], lam: float) -> float:
     """Box-Cox log-likelihood of a small list, for checking the distributed search."""
     y = [math.log(v) if abs(lam) < 1e-12 else (v ** lam - 1) / lam for v in values]

@@ -191,6 +191,12 @@ def auto_deskew(spark: SparkSession, root: str) -> DataFrame:
     return clean.auto_deskew(training_table(spark, root), KEY, NUMERIC_FEATURES, 1.0)
 
 
+def deskew_by_log_or_power(spark: SparkSession, root: str) -> DataFrame:
+    """Skewed numeric features of the training table as logarithm or tenth power, one row per case and feature."""
+    table = training_table(spark, root)
+    return clean.deskew_by_log_or_power(table, KEY, [c for c in NUMERIC_FEATURES if c in table.columns])
+
+
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
     t = training_table(spark, root).select(KEY, *NUMERIC_FEATURES)
     return clean.impute_median(t, NUMERIC_FEATURES)

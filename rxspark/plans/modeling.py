@@ -24,7 +24,8 @@ from rxspark.ml import neighbors
 from rxspark.ml.oversample import smote
 from rxspark.operators import clean
 from rxspark.plans.cohort import KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES, training_table
-from rxspark.session import run_folder
+from rxspark.plans.reports import latest_case_versions
+from rxspark.session import run_folder, work_root
 
 MODEL_NAMES = ("logistic_regression", "knn_classifier", "linear_svm", "rbf_svm", "gradient_boosting",
                "decision_tree", "random_forest", "neural_net", "naive_bayes", "adaboost")
@@ -81,19 +82,19 @@ def fit_model(name: str, train: DataFrame, n_features: int, gbt_rounds: int = 20
     """Fits the named classifier on ``features``/``label`` rows."""
     n = train.count()
     if name == "logistic_regression":
-        return models.SparkModel(name, models.logistic_regression(n).fit(train))
+        return models.SparkModel(name, models.fit_spark(models.logistic_regression(n), train))
     if name == "linear_svm":
-        return models.SparkModel(name, models.linear_svm(n).fit(train), has_probability=False)
+        return models.SparkModel(name, models.fit_spark(models.linear_svm(n), train), has_probability=False)
     if name == "gradient_boosting":
-        return models.SparkModel(name, models.gradient_boosting(gbt_rounds, seed).fit(train))
+        return models.SparkModel(name, models.fit_spark(models.gradient_boosting(gbt_rounds, seed), train))
     if name == "decision_tree":
-        return models.SparkModel(name, models.decision_tree(seed).fit(train))
+        return models.SparkModel(name, models.fit_spark(models.decision_tree(seed), train))
     if name == "random_forest":
-        return models.SparkModel(name, models.random_forest(forest_trees, seed).fit(train))
+        return models.SparkModel(name, models.fit_spark(models.random_forest(forest_trees, seed), train))
     if name == "neural_net":
-        return models.SparkModel(name, models.neural_net(n_features, seed).fit(train))
+        return models.SparkModel(name, models.fit_spark(models.neural_net(n_features, seed), train))
     if name == "naive_bayes":
-        return models.SparkModel(name, models.naive_bayes().fit(train))
+        return models.SparkModel(name, models.fit_spark(models.naive_bayes(), train))
     if name == "rbf_svm":
         return models.RbfSvm(rbf_gamma(train, n_features), seed=seed).fit(train, n_features)
     if name == "adaboost":
@@ -213,16 +214,36 @@ def cross_validate_models(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, folds int, accuracy double, precision double, recall double, f1 double")
 
 
+def fixed_rows(rows: DataFrame) -> DataFrame:
+    """Writes ``(key, x, label)`` rows in an order set by their values alone, and numbers them.
+
+    Forests draw their samples by row position, so without this an equal input could give another
+    forest. The number replaces the key: synthetic rows belong to no case, and predictions are
+    matched to labels by it.
+    """
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = os.path.join(run_folder(spark, "fitted_rows"), "rows")
+    (rows.repartition(parts, KEY, "x").sortWithinPartitions(KEY, "x", "label")
+     .select(F.monotonically_increasing_id().alias(KEY), array_to_vector("x").alias("features"), "label").write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def feature_arrays(rows: DataFrame) -> DataFrame:
+    return rows.select(KEY, vector_to_array("features").alias("x"), "label")
+
+
 def oversampled_train(p: Prepared, seed: int = 20) -> DataFrame:
     """Training rows balanced with SMOTE in feature space (test rows untouched)."""
-    arr = p.train.select(KEY, vector_to_array("features").alias("x"), "label")
-    bal = smote(arr, KEY, "label", "x", 5, seed)
-    return bal.select(KEY, array_to_vector("x").alias("features"), "label")
+    return fixed_rows(smote(feature_arrays(p.train), KEY, "label", "x", 5, seed).select(KEY, "x", "label"))
 
 
 def final_forest(p: Prepared, trees: int = 1000, seed: int = 0):
-    balanced = oversampled_train(p).cache()
-    return models.random_forest(trees, seed).fit(balanced), balanced
+    """The final forest, the balanced rows it was fitted on and the seconds the fit took."""
+    balanced = oversampled_train(p)
+    t0 = time.perf_counter()
+    forest = models.fit_spark(models.random_forest(trees, seed), balanced)
+    return forest, balanced, time.perf_counter() - t0
 
 
 def feature_importances(rf_model, names: Sequence[str], k: int = 20) -> list[tuple]:
@@ -234,8 +255,7 @@ def feature_importances(rf_model, names: Sequence[str], k: int = 20) -> list[tup
 def feature_importance(spark: SparkSession, root: str, trees: int = 1000) -> DataFrame:
     """Top-20 impurity importances of the final forest by encoded feature name."""
     p = prepare(spark, root)
-    rf, balanced = final_forest(p, trees)
-    balanced.unpersist()
+    rf, _, _ = final_forest(p, trees)
     return spark.createDataFrame(feature_importances(rf, p.names), "feature string, importance double, rank int")
 
 
@@ -256,36 +276,39 @@ def log_run(spark: SparkSession, runs_table: str, experiment: str, model_name: s
 def train_final(spark: SparkSession, root: str, out: str, trees: int = 1000):
     """Fits and saves the final pipeline (feature stages and forest); returns pieces."""
     p = prepare(spark, root)
-    rf, balanced = final_forest(p, trees)
+    rf, balanced, seconds = final_forest(p, trees)
     pipeline = PipelineModel(stages=list(p.stages) + [rf])
     model_path = os.path.join(out, "final_model")
     pipeline.write().overwrite().save(model_path)
-    return p, rf, balanced, model_path
+    return p, rf, balanced, model_path, seconds
+
+
+def runs_table(spark: SparkSession) -> str:
+    """The one table that collects the runs of all training jobs."""
+    return os.path.join(work_root(spark), "model_runs")
 
 
 def log_model_run(spark: SparkSession, root: str, out: str | None = None, trees: int = 1000) -> DataFrame:
-    """Fits the final model, saves it with its feature stages and logs the run."""
+    """Fits the final model, saves it with its feature stages and logs the run in :func:`runs_table`."""
     out = out or run_folder(spark, "log_model_run")
-    p, rf, balanced, model_path = train_final(spark, root, out, trees)
-    balanced.unpersist()
+    p, rf, _, model_path, _ = train_final(spark, root, out, trees)
     scored = models.SparkModel("final_random_forest", rf).predict(p.test, KEY).join(p.test.select(KEY, "label"), KEY)
     counts = evaluate.confusion_counts(scored, "label")
-    return log_run(spark, os.path.join(out, "runs"), "fatal_outcome", "final_random_forest", counts, model_path)
+    return log_run(spark, runs_table(spark), "fatal_outcome", "final_random_forest", counts, model_path)
 
 
 def score_with(model_path: str, table: DataFrame, spark: SparkSession) -> DataFrame:
     """Scores rows with a saved pipeline: class and probability of death per case."""
     model = PipelineModel.load(model_path)
     out = model.transform(table)
-    p = vector_to_array("probability")[1]
+    p = models.fatal_probability()
     return out.select(KEY, (p >= 0.5).cast("int").alias("prediction"), p.alias("probability"))
 
 
 def score_cases(spark: SparkSession, root: str, out: str | None = None, trees: int = 1000) -> DataFrame:
     """Every training-table case scored by the saved final model, reloaded from storage."""
     out = out or run_folder(spark, "score_cases")
-    _, _, balanced, model_path = train_final(spark, root, out, trees)
-    balanced.unpersist()
+    model_path = train_final(spark, root, out, trees)[3]
     return score_with(model_path, training_table(spark, root), spark)
 
 
@@ -297,30 +320,79 @@ def train_risk_model(spark: SparkSession, root: str, out: str | None = None, tre
     classification report, precision-recall curve, feature importances and the run row.
     """
     out = out or run_folder(spark, "train_risk_model")
-    p, rf, balanced, model_path = train_final(spark, root, out, trees)
+    p, rf, balanced, model_path, fit_seconds = train_final(spark, root, out, trees)
     p.train.unionByName(p.test).write.mode("overwrite").parquet(os.path.join(out, "feature_table"))
     rows = leaderboard_rows(balanced, p.test, p.n_features, names)
     t0 = time.perf_counter()
     final = models.SparkModel("final_random_forest", rf)
     m_tr, m_te = score_model(final, balanced, p.test)
     rows.append(("final_random_forest", m_tr["accuracy"], m_te["accuracy"], m_te["precision"], m_te["recall"],
-                 m_te["f1"], m_te["f_beta"], time.perf_counter() - t0))
+                 m_te["f1"], m_te["f_beta"], fit_seconds + time.perf_counter() - t0))
     scored = final.predict(p.test, KEY).join(p.test.select(KEY, "label"), KEY).cache()
     evaluate.confusion_matrix(scored, "label").write.mode("overwrite").parquet(os.path.join(out, "confusion_matrix"))
     evaluate.classification_report(scored, "label").write.mode("overwrite").parquet(os.path.join(out, "classification_report"))
     evaluate.pr_curve(scored, "label", "probability").write.mode("overwrite").parquet(os.path.join(out, "pr_curve"))
     spark.createDataFrame(feature_importances(rf, p.names), "feature string, importance double, rank int") \
         .write.mode("overwrite").parquet(os.path.join(out, "feature_importance"))
-    log_run(spark, os.path.join(out, "runs"), "fatal_outcome", "final_random_forest",
+    log_run(spark, runs_table(spark), "fatal_outcome", "final_random_forest",
             evaluate.confusion_counts(scored, "label"), model_path)
     scored.unpersist()
-    balanced.unpersist()
     board = spark.createDataFrame(sorted(rows, key=lambda r: -r[2]), LEADERBOARD_SCHEMA)
     path = os.path.join(out, "leaderboard")
     board.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+BACKTEST_SCHEMA = "year int, quarter int, train_cases bigint, accuracy double, precision double, recall double, roc_auc double"
+
+
+def backtest(cases: DataFrame, out: str, trees: int = 1000) -> DataFrame:
+    """Scores every quarter's cases with a forest fitted on the cases of earlier quarters only.
+
+    ``cases`` are training-table rows with ``year`` and ``quarter``. Features, balancing and forest are
+    fitted anew for each quarter; with a single fatal or non-fatal earlier case there is no neighbour to
+    balance with, and the rows are used as they are. A quarter whose earlier cases lack a label gives
+    no rows. Writes ``scores`` and, per quarter, ``metrics`` under ``out`` and returns the scores.
+    """
+    spark = cases.sparkSession
+    period = F.struct("year", "quarter")
+    counts = {(r["year"], r["quarter"]): (r["n"], r["fatal"]) for r in
+              cases.groupBy("year", "quarter").agg(F.count("*").alias("n"), F.sum(LABEL).alias("fatal")).collect()}
+    scores, metrics, n, fatal = os.path.join(out, "scores"), [], 0, 0
+    schema = f"{KEY} bigint, year int, quarter int, train_cases bigint, {LABEL} int, probability double"
+    spark.createDataFrame([], schema).write.parquet(scores)
+    for (year, quarter), (new, new_fatal) in sorted(counts.items()):
+        if 0 < fatal < n:
+            now = F.struct(F.lit(year).alias("year"), F.lit(quarter).alias("quarter"))
+            p = Prepared(cases.where(period < now), cases.where(period == now))
+            rows = oversampled_train(p) if min(fatal, n - fatal) > 1 else fixed_rows(feature_arrays(p.train))
+            forest = models.SparkModel("forest", models.fit_spark(models.random_forest(trees), rows))
+            scored = forest.predict(p.test, KEY).join(p.test.select(KEY, "label"), KEY).cache()
+            scored.select(KEY, F.lit(year).alias("year"), F.lit(quarter).alias("quarter"),
+                          F.lit(n).cast("bigint").alias("train_cases"), F.col("label").cast("int").alias(LABEL),
+                          "probability").write.mode("append").parquet(scores)
+            m = evaluate.metrics_from_counts(evaluate.confusion_counts(scored, "label"))
+            auc = evaluate.roc_auc(scored, "label", "probability") if 0 < new_fatal < new else None
+            metrics.append((year, quarter, n, m["accuracy"], m["precision"], m["recall"], auc))
+            scored.unpersist()
+        n, fatal = n + new, fatal + new_fatal
+    spark.createDataFrame(metrics, BACKTEST_SCHEMA).write.parquet(os.path.join(out, "metrics"))
+    return spark.read.schema(schema).parquet(scores)
+
+
+def backtest_risk_model(spark: SparkSession, root: str, out: str | None = None, trees: int = 1000) -> DataFrame:
+    """How the fatal-outcome model holds up over time: each quarter predicted from earlier quarters."""
+    received = latest_case_versions(spark, root).groupBy(KEY).agg(F.min("fda_dt").alias("_first"))
+    month = F.floor(F.col("_first") / 100).cast("int") % 100
+    cases = (training_table(spark, root).join(received, KEY)
+             .withColumn("year", F.floor(F.col("_first") / 10000).cast("int"))
+             .withColumn("quarter", F.ceil(month / 3).cast("int")).drop("_first"))
+    out = out or run_folder(spark, "backtest_risk_model")
+    path = os.path.join(out, "cases")
+    cases.write.parquet(path)
+    return backtest(spark.read.parquet(path), out, trees)
+
+
 def smote_oversample(spark: SparkSession, root: str, k: int = 5, seed: int = 20) -> DataFrame:
     """Complete training rows plus synthetic fatal cases until both labels are equal."""
     t = training_table(spark, root).dropna(subset=list(NUMERIC_FEATURES))
