@@ -24,15 +24,6 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
             if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in exclude]
 
 
-def text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, T.StringType) and f.name not in exclude]
-
-
-def _stack(row: dict, cols: Sequence[str], fields) -> list[tuple]:
-    return [(c, *[fn(row, c) for fn in fields]) for c in cols]
-
-
 def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """NULL count and share per column, from one aggregate."""
     cols = list(cols or df.columns)

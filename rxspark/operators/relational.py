@@ -9,16 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sum_by(df: DataFrame, keys: Sequence[str], value, alias: str) -> DataFrame:
-    """Sum of ``value`` per key group; NULLs skipped, an all-NULL group sums to NULL.
-
-    Spark plans this as a partial (map-side) aggregate, a shuffle on the keys and a final
-    aggregate, so a hot key costs one partial row per input partition, not its rows.
-    """
-    value = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.sum(value).alias(alias))
-
-
 def count_by(df: DataFrame, keys: Sequence[str], alias: str = "n", counted=None) -> DataFrame:
     """Row count per group (``count(*)``), or non-NULL count of ``counted``."""
     agg = F.count("*") if counted is None else F.count(counted)
@@ -51,11 +41,6 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_group_max(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
-    """Adds ``max(value) OVER (PARTITION BY key)`` as ``alias``."""
-    return df.withColumn(alias, F.max(value).over(Window.partitionBy(key)))
-
-
 def latest_version(df: DataFrame, key: str, version: str,
                    alias: str = "last_case_version") -> DataFrame:
     """Rows at the largest non-NULL ``version`` of their ``key``; ties all stay.
@@ -71,12 +56,6 @@ def latest_version(df: DataFrame, key: str, version: str,
             .select(*df.columns, alias))
 
 
-def first_per_group(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """One row per ``key``: the first in ``order`` (which must be total for a stable pick)."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stacks frames by position, keeping duplicates."""
     return reduce(DataFrame.union, frames)
@@ -95,15 +74,4 @@ def union_drifted(frames: Sequence[DataFrame], as_text: bool = True) -> DataFram
 
 def rows_with_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows with at least one NULL among ``cols``."""
-    cond = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    return df.where(cond)
-
-
-def exclude_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Drops rows whose ``col`` is one of ``values``; like SQL ``NOT IN``, NULLs go too."""
-    return df.where(~F.col(col).isin(list(values)))
-
-
-def set_difference(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows of ``left`` that are not in ``right`` (``EXCEPT``)."""
-    return left.subtract(right)
+    return df.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))

@@ -7,7 +7,6 @@ statistics, the oversampling and every model see training rows alone.
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 import time
 import uuid

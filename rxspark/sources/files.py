@@ -6,7 +6,6 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -105,32 +104,9 @@ def read_partitioned(spark: SparkSession, path: str, where=None, columns: Sequen
     return df
 
 
-def list_files(spark: SparkSession, folder: str, glob: str | None = None,
-               recursive: bool = True) -> DataFrame:
-    """One row per file: ``path, modificationTime, length`` (content is never read).
-
-    ``binaryFile`` lists in parallel; selecting only metadata columns keeps the content out
-    of the scan. Partition folders (``k=v``) appear as columns.
-    """
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.load(folder).select("path", "modificationTime", "length")
-
-
 def read_json_docs(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """One multi-line JSON document per file."""
     reader = spark.read.option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
-
-
-def cast_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Casts columns present in ``schema`` by name; a missing one becomes a typed NULL."""
-    present = set(df.columns)
-    return df.select(*[
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields])

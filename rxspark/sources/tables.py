@@ -19,14 +19,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table; column pruning and filters reach the Parquet reader."""
     return spark.read.parquet(table_path(root, name))
-
-
-def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in names}
-
-
-def register_views(spark: SparkSession, root: str, names=ALL_TABLES) -> list[str]:
-    """Name each table as a temporary view so that ``spark.sql`` can query it."""
-    for name in names:
-        read_table(spark, root, name).createOrReplaceTempView(name)
-    return list(names)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rxspark.ml import models
 from rxspark.operators import clean
+from rxspark.operators.relational import rows_with_nulls
 from rxspark.plans import modeling
 
 
@@ -72,3 +73,9 @@ def test_deskew_by_log_or_power(spark):
     assert got[(99, "long_right")] == ("log", None)
     assert got[(21, "long_right")] == ("log", pytest.approx(math.log(50.01)))
     assert got[(0, "long_left")] == ("power", pytest.approx(50.01 ** 10))
+
+
+def test_rows_with_nulls(spark):
+    df = spark.createDataFrame([(1, None, None), (2, 5, None), (3, 5, 6)], "id int, a int, b int")
+    assert [r.id for r in rows_with_nulls(df, ["a"]).collect()] == [1]
+    assert sorted(r.id for r in rows_with_nulls(df, ["a", "b"]).collect()) == [1, 2]
