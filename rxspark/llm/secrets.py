@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +33,8 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "sec
 HINT = re.compile("|".join(["passw", "passphrase", "pwd", "secret", "token", "credential", "private", "auth", "key"]),
                   re.IGNORECASE | re.ASCII)
 PLACEHOLDER = re.compile(r"(?i)^(change.?me|example|placeholder|your.*|none|null|true|false|undefined|(.)\2*|<.*>|\$\{.*\}|\{\{.*\}\})$")
-STATEMENT = re.compile(r"""["']?\b(?P<name>[A-Za-z_][\w.-]*)["']?[ \t]*(?::=|=>|=(?!=)|:(?!/))[ \t]*"""
+#: A name begins only where a run of name characters does, so that long dotted runs are read once.
+STATEMENT = re.compile(r"""(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|=(?!=)|:(?!/))[ \t]*"""
                        r"""(?P<value>(?:"[^"\n]*"|'[^'\n]*'|[^\s"',;#]+)(?:[ \t]*\+[ \t]*(?:"[^"\n]*"|'[^'\n]*'|[\w.]+))*)""",
                        re.ASCII)
 TERM = re.compile(r""""(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"'+]+)""")
@@ -99,8 +102,9 @@ def scan_text(text: str) -> list[tuple[str, int, int, str | None, float]]:
     if HINT.search(text):
         spans += [("assign", *m.span(), m[1], 1.0) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
         known = sorted((s[1], s[2]) for s in spans)
+        starts, reach = [s for s, _ in known], [0, *accumulate((e for _, e in known), max)]
         for start, end, name, score in named_literals(text):
-            if not any(a < end and start < b for a, b in known):
+            if reach[bisect_left(starts, end)] <= start:
                 spans.append(("named", start, end, name, score))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
