@@ -15,7 +15,7 @@ from rxspark.llm.decontaminate import drop_contaminated
 from rxspark.llm.exact_dedup import drop_exact_copies
 from rxspark.llm.jaccard_join import drop_similar
 from rxspark.llm.language import keep_identified
-from rxspark.llm.mixing import mix_sources
+from rxspark.llm.mixing import take_mix
 from rxspark.llm.store import saved
 from rxspark.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mix_sources(docs).where("copies > 0").select(*docs.columns, "copies")
+    return take_mix(docs)
 
 
 STAGES = [

@@ -236,12 +236,13 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text",
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in text_blocks(batches, "_words"):
+            for batch in text_blocks(batches, "words"):
                 keep = np.ones(batch.num_rows, bool)
-                keep[shared.value.search(batch.column("_words"))["row"]] = False
-                yield batch.drop_columns(["_words"]).filter(pa.array(keep))
+                keep[shared.value.search(batch.column("words"))["row"]] = False
+                yield batch.drop_columns(["words"]).filter(pa.array(keep))
 
-        docs = docs.withColumn("_words", plain_words(F.col(text_col))).mapInArrow(clean, docs.schema)
+        rows = docs.select(F.struct("*").alias("row"), plain_words(F.col(text_col)).alias("words"))
+        docs = rows.mapInArrow(clean, rows.select("row").schema).select("row.*")
     return docs
 
 

@@ -154,9 +154,9 @@ def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     filters = train_filters(docs, text_col, lang_col)
     if not filters.languages:
         return docs
-    first, *rest = docs.columns
-    return identify(docs, filters, first, text_col, tuple(rest)).where(
-        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return identify(rows, filters, "row", "text").where(
+        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("row.*")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

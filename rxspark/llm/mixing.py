@@ -92,14 +92,20 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHT_CYCLE, most
     cuts = _thresholds(sizes, {k: max(0.0, targets[k] - whole[k] * totals[k]) for k in order}) if order else {}
     table = spark.createDataFrame(
         [(k, totals[k], float(targets[k]), whole[k], cuts[k][0] + int(cuts[k][1] and whole[k] < most)) for k in order],
-        "_key string, _total long, _target double, _whole int, _below long")
-    copies = F.col("_whole") + (F.col("_place") < F.col("_below")).cast("int")
-    return (docs.withColumn("_source", _key(source_col)).withColumn("_place", place)
-            .withColumn("size", word_count(F.col(text_col)))
-            .join(F.broadcast(table), F.col("_source") == F.col("_key"))
-            .withColumn("source_size", F.col("_total")).withColumn("target", F.col("_target"))
-            .withColumn("copies", F.least(copies, F.lit(most))).withColumn("taken", F.col("copies") * F.col("size"))
-            .drop("_source", "_place", "_key", "_total", "_target", "_whole", "_below"))
+        "source_key string, source_size long, target double, whole int, below long")
+    copies = F.least(F.col("whole") + (F.col("place") < F.col("below")).cast("int"), F.lit(most))
+    return (docs.drop("size", "source_size", "target", "copies", "taken")
+            .select(F.struct("*").alias("row"), _key(source_col).alias("source_key"), place.alias("place"),
+                    word_count(F.col(text_col)).alias("size"))
+            .join(F.broadcast(table), "source_key")
+            .select("row.*", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")))
+
+
+def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with ``copies``; a column of that name is replaced."""
+    rows = docs.drop("copies").select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                                      F.col(source_col).alias("source"))
+    return mix_sources(rows).where("copies > 0").select("row.*", "copies")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -28,12 +28,12 @@ def keep_rows(docs: DataFrame, fates: DataFrame, id_col: str = "doc_id", text_co
     """The rows of ``docs`` that ``fates`` keeps, with all their columns.
 
     ``fates`` has ``doc_id``, ``text_sha256`` and ``kept``, one row per row of ``docs``. Where whole
-    rows are repeated and one of them is kept, one stays.
+    rows are repeated and one of them is kept, one stays. The columns may have any names.
     """
     lost = (fates.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("rows"))
             .where("not stays or rows > 1")
-            .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), F.col("stays").alias("_stays")))
-    marked = docs.withColumn("_text_sha", text_digest(text_col)).join(
-        lost, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_sha") == F.col("_sha")), "left")
-    repeated = marked.where("_stays").dropDuplicates(["_id", "_sha"])
-    return marked.where("_sha is null").unionByName(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
+            .select("doc_id", "text_sha256", "stays"))
+    marked = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_digest(text_col).alias("sha")).join(
+        lost, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("text_sha256")), "left")
+    repeated = marked.where("stays").dropDuplicates(["doc_id", "text_sha256"])
+    return marked.where("text_sha256 is null").unionByName(repeated).select("row.*")

@@ -2,7 +2,7 @@
 
 A rule names a host and a path. It fits that host and all its subdomains when the URL's path
 starts with the rule's path. Every URL is expanded into the expressions that could be rules
-(each host suffix with each path prefix of a length some rule has); these meet the rules in an
+(each host suffix and path prefix of a length some rule has); these meet the rules in an
 equi-join on a short prefix of their digests and are confirmed on the full digest.
 """
 
@@ -46,30 +46,27 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     costs no more than a rare one. With no rules at all every URL gets the default.
     """
     host, path = url_parts(F.col(url_col))
-    parted = pages.withColumn("_host", host).withColumn("_path", path)
+    parted = pages.drop("host", "path", "rule", "verdict").select(
+        F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
+    depths = [r[0] for r in rules.select(F.size(F.split("rule_host", r"\."))).distinct().collect()]
     lengths = [r[0] for r in rules.select(F.length("rule_path")).distinct().collect()]
-    names = F.split("_host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(names)),
-                           lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
-    prefixes = F.array_distinct(F.transform(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"),
-                                            lambda n: F.substring(F.col("_path"), F.lit(1), n)))
+    texts = lambda found: F.array_distinct(F.array(*found).cast("array<string>"))
+    suffixes = texts([F.substring_index("host", ".", -n) for n in depths])
+    prefixes = texts([F.substring("path", 1, n) for n in lengths])
     keyed = rules.withColumn("digest", expression_digest(F.col("rule_host"), F.col("rule_path"))) \
         .withColumn("prefix", F.substring("digest", 1, PREFIX_HEX))
-    tried = (parted.select("_host", "_path").distinct()
-             .select("_host", "_path", F.explode(suffixes).alias("suffix"), prefixes.alias("starts"))
-             .select("_host", "_path", "suffix", F.explode("starts").alias("start"))
+    tried = (parted.select("host", "path").distinct()
+             .select("host", "path", F.explode(suffixes).alias("suffix"), prefixes.alias("starts"))
+             .select("host", "path", "suffix", F.explode("starts").alias("start"))
              .withColumn("tried", expression_digest(F.col("suffix"), F.col("start")))
              .withColumn("prefix", F.substring("tried", 1, PREFIX_HEX)))
     best = (tried.join(keyed, "prefix").where(F.col("tried") == F.col("digest"))
-            .groupBy("_host", "_path")
+            .groupBy("host", "path")
             .agg(F.max(F.struct((F.length("rule_host") + F.length("rule_path")).alias("size"),
                                 F.length("rule_host").alias("host_size"), F.col("action"),
-                                F.concat("rule_host", "rule_path").alias("text"))).alias("_best")))
-    return (parted.join(best, ["_host", "_path"], "left")
-            .withColumn("host", F.col("_host")).withColumn("path", F.col("_path"))
-            .withColumn("rule", F.col("_best.text"))
-            .withColumn("verdict", F.coalesce(F.col("_best.action"), F.lit(default)))
-            .drop("_host", "_path", "_best"))
+                                F.concat("rule_host", "rule_path").alias("text"))).alias("best")))
+    return parted.join(best, ["host", "path"], "left").select(
+        "row.*", "host", "path", F.col("best.text").alias("rule"), F.coalesce("best.action", F.lit(default)).alias("verdict"))
 
 
 def site_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -38,6 +38,11 @@ def test_constants_are_followed_to_sensitive_names():
     assert secrets.scan_text('a = b\nb = a\npwd = a\n') == []
 
 
+def test_long_runs_of_name_characters_are_read_once():
+    text = "a.b-" * 100_000 + ' db.token: "q7Xw-91kLmZ"'  # an invented credential
+    assert [(kind, text[s:e], name) for kind, s, e, name, _ in secrets.scan_text(text)] == [("named", "q7Xw-91kLmZ", "db.token")]
+
+
 def test_languages_of_unseen_documents(spark, medium, docs, nothing):
     rows = read_table(spark, medium, "documents").withColumn("part", F.crc32(F.col("doc_id").cast("string")) % 3)
     filters = language.train_filters(rows.where("part > 0"))
