@@ -9,7 +9,9 @@ many times over. This builds the part of that order which repeats need, one buck
 2. Windows led by the same anchor string form a bucket. An anchor string that occurs once ends there.
    The stretch of text around an anchor that holds all of its windows has a rank class (a fingerprint);
    a class with two members is repeated as a whole, which settles long ties without reading them.
-3. Only buckets with differing stretches are compared window by window, each stretch once.
+3. Only buckets with differing stretches are compared window by window, each stretch once. Small buckets
+   are compared inside one task each. Those of very common anchors grow with the corpus, so their windows
+   are counted by an aggregate, which combines equal ones before they move.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from rxspark.sources.tables import read_table
 MIN_BYTES = 200
 ANCHOR = 64
 TILE_BITS = 24
+#: Anchors from which on the windows of a bucket are counted across tasks.
+WIDE = 10_000
 _RANDOM = np.random.default_rng(11)
 BYTE_CODES = _RANDOM.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15 // 8 * 8 + 5
@@ -127,21 +131,29 @@ def sample_texts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sample, SAMPLE)
 
 
-def repeated_windows(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """For buckets of differing stretches, the windows of each stretch that another one has too.
+def _wanted(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Texts, each once, with the stretches that are read from them."""
+    wanted = stretches.groupBy(F.col("one.text_key").alias("text_key")).agg(F.collect_list(
+        F.struct("bucket", "stretch", "n", "one.at", "one.before", "one.after")).alias("wanted"))
+    return texts.dropDuplicates(["text_key"]).join(wanted, "text_key").select("text", "wanted")
 
-    Returns ``bucket``, ``stretch`` and the first and last such window of every run, counted from the
-    anchor. Each stretch is read from one text that has it.
-    """
+
+def _places(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.StructArray, np.ndarray, np.ndarray]:
+    """The byte buffer of a batch of :func:`_wanted`, its stretches, and where each starts and ends."""
+    flat, offsets = byte_buffer(batch.column("text"))
+    wanted = batch.column("wanted")
+    row = owners(np.concatenate([[0], np.cumsum(pa.compute.list_value_length(wanted).to_numpy())]))
+    wanted = wanted.flatten()
+    at, before, after = (wanted.field(c).to_numpy().astype(np.int64) for c in ("at", "before", "after"))
+    return flat, wanted, offsets[row] + at - before, offsets[row] + at + after + MIN_BYTES
+
+
+def windows_within_tasks(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Repeated windows of small buckets, each bucket compared in one task."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
-            flat, offsets = byte_buffer(batch.column("text"))
-            wanted = batch.column("wanted")
-            row = owners(np.concatenate([[0], np.cumsum(pa.compute.list_value_length(wanted).to_numpy())]))
-            wanted = wanted.flatten()
-            at, before, after = (wanted.field(c).to_numpy().astype(np.int64) for c in ("at", "before", "after"))
-            start, end = offsets[row] + at - before, offsets[row] + at + after + MIN_BYTES
-            for k in range(0, len(row), 10_000):
+            flat, wanted, start, end = _places(batch)
+            for k in range(0, len(start), 10_000):
                 s = slice(k, k + 10_000)
                 yield pa.RecordBatch.from_arrays(
                     [*[wanted.field(c)[s] for c in ("bucket", "stretch", "n", "before")],
@@ -150,9 +162,6 @@ def repeated_windows(texts: DataFrame, members: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_groups(batches, ["bucket"]):
-            names = np.stack([table[c].to_numpy() for c in ("bucket", "stretch")])
-            once = np.concatenate([[True], (names[:, 1:] != names[:, :-1]).any(axis=0)])  # copies of a text bring copies
-            table = table.filter(pa.array(once))
             pieces = table["piece"].to_pylist()
             size = np.array([len(p) for p in pieces])
             starts = np.cumsum(size) - size
@@ -178,16 +187,60 @@ def repeated_windows(texts: DataFrame, members: DataFrame) -> DataFrame:
                  pa.array((step[first] - before).astype(np.int32)), pa.array((step[last] - before).astype(np.int32))],
                 ["bucket", "stretch", "low", "high"])
 
-    stretches = members.where("mixed").groupBy("bucket", "stretch").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "at", "before", "after")).alias("one"))
-    wanted = stretches.groupBy(F.col("one.text_key").alias("text_key")).agg(F.collect_list(
-        F.struct("bucket", "stretch", "n", "one.at", "one.before", "one.after")).alias("wanted"))
-    pieces = texts.join(wanted, "text_key").select("text", "wanted").mapInArrow(
-        cut, "bucket long, stretch long, n long, before int, piece binary")
+    pieces = _wanted(texts, stretches).mapInArrow(cut, "bucket long, stretch long, n long, before int, piece binary")
     return pieces.repartition("bucket").sortWithinPartitions("bucket", "stretch").mapInArrow(
         compare, "bucket long, stretch long, low int, high int")
 
 
+def windows_across_tasks(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Repeated windows of buckets of any size.
+
+    A window that no other stretch has belongs to one stretch alone, so the aggregate names its owner;
+    what is left of a stretch without such windows is repeated.
+    """
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            flat, wanted, start, end = _places(batch)
+            every = Fingerprints(flat).all(MIN_BYTES).view(np.int64)
+            before = wanted.field("before").to_numpy().astype(np.int64)
+            for k in range(0, len(start), 2_000):
+                s = slice(k, k + 2_000)
+                counts = end[s] - start[s] - MIN_BYTES + 1
+                of = np.repeat(np.arange(len(counts)), counts)
+                step = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+                yield pa.RecordBatch.from_arrays(
+                    [*[wanted.field(c)[s].take(pa.array(of)) for c in ("bucket", "stretch", "n")],
+                     pa.array((step - before[s][of]).astype(np.int32)), pa.array(every[start[s][of] + step])],
+                    ["bucket", "stretch", "n", "step", "print"])
+
+    windows = _wanted(texts, stretches).mapInArrow(prints, "bucket long, stretch long, n long, step int, print long")
+    single = (windows.groupBy("bucket", "print")
+              .agg(F.min("stretch").alias("stretch"), F.max("stretch").alias("other"), F.max("n").alias("n"),
+                   F.min("step").alias("step"))
+              .where("stretch = other and n = 1").groupBy("bucket", "stretch").agg(F.collect_list("step").alias("steps")))
+    edges = F.array_sort(F.concat(F.array(-F.col("one.before") - 1), F.coalesce("steps", F.array().cast("array<int>")),
+                                  F.array(F.col("one.after") + 1)))
+    return (stretches.join(single, ["bucket", "stretch"], "left").select("bucket", "stretch", edges.alias("edges"))
+            .selectExpr("bucket", "stretch", "inline(transform(sequence(1, size(edges) - 1), "
+                        "k -> struct(edges[k - 1] + 1 as low, edges[k] - 1 as high)))").where("low <= high"))
+
+
+def repeated_windows(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """For buckets of differing stretches, the windows of each stretch that another one has too.
+
+    Returns ``bucket``, ``stretch`` and the first and last such window of every run, counted from the
+    anchor. Each stretch is read from one text that has it.
+    """
+    def stretches(which: str) -> DataFrame:
+        return members.where("mixed").where(which).groupBy("bucket", "stretch").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "at", "before", "after")).alias("one"))
+
+    found = windows_within_tasks(texts, stretches("not wide"))
+    if members.where("mixed and wide").isEmpty():
+        return found
+    return found.unionByName(windows_across_tasks(texts, stretches("wide")))
+
+
 def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``text_key`` (a hash of the text) and ``spans`` for texts with repeated strings.
 
@@ -198,8 +251,8 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     sample = saved(sample_texts(texts), "cover-sample")
     shared = sample.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("stretch").alias("a"),
                                           F.max("stretch").alias("b")).where("n > 1")
-    members = saved(sample.join(shared.select("bucket", (F.col("a") != F.col("b")).alias("mixed")), "bucket"),
-                    "shared-anchors")
+    members = saved(sample.join(shared.select("bucket", (F.col("a") != F.col("b")).alias("mixed"),
+                                              (F.col("n") > WIDE).alias("wide")), "bucket"), "shared-anchors")
     partly = members.where("mixed").join(repeated_windows(texts, members), ["bucket", "stretch"])
     whole = members.where("not mixed").select("text_key", "at", (-F.col("before")).alias("low"), F.col("after").alias("high"))
     return (whole.unionByName(partly.select("text_key", "at", "low", "high")).groupBy("text_key")

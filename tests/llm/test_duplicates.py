@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from rxspark.llm import repeats
 from rxspark.llm.components import connected_components
 from rxspark.llm.exact_dedup import drop_exact_copies, exact_copies
 from rxspark.llm.jaccard_join import drop_similar, similar_documents
@@ -75,7 +76,9 @@ def test_similar_documents(rows):
     assert kept.columns == rows.columns and kept.count() == len(members)
 
 
-def test_repeated_strings(rows):
+@pytest.mark.parametrize("wide", [repeats.WIDE, 1])
+def test_repeated_strings(rows, wide, monkeypatch):
+    monkeypatch.setattr(repeats, "WIDE", wide)
     texts = [(r.doc_id, (r.text or "").encode()) for r in rows.collect()]
     seen = Counter(t[k:k + 200] for _, t in texts for k in range(len(t) - 199))
     want = Counter()
@@ -93,6 +96,24 @@ def test_repeated_strings(rows):
     assert Counter((r.doc_id, r.n_bytes, tuple(tuple(s) for s in r.removed), bytes(r.kept)) for r in got) == want
 
 
+def test_common_passage_is_not_gathered_in_one_task(spark, monkeypatch):
+    """A passage in many different surroundings: no task may get all the stretches around its anchors."""
+    from odd_rows import DOCUMENTS, prose
+    monkeypatch.setattr(repeats, "WIDE", 50)
+    gathered, compare = [], repeats.windows_within_tasks
+
+    def watched(texts, stretches):
+        gathered.append(stretches)
+        return compare(texts, stretches)
+
+    monkeypatch.setattr(repeats, "windows_within_tasks", watched)
+    passage = prose(1, 60)
+    rows = [(k, f"{prose(100 + k, 40)} {passage} {prose(900 + k, 40)}", None, None, None) for k in range(300)]
+    got = remove_repeats(spark.createDataFrame(rows + rows[:1] * 200, DOCUMENTS)).collect()
+    assert len(got) == 500 and all(passage.encode() not in bytes(r.kept) for r in got)
+    assert all(r["count"] <= 50 for r in gathered[0].groupBy("bucket").count().collect())
+
+
 @pytest.mark.parametrize("job", [exact_copies, drop_exact_copies, similar_documents, drop_similar, remove_repeats])
 def test_empty_table(nothing, job):
     assert job(nothing).count() == 0
