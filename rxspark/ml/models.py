@@ -80,10 +80,14 @@ def linear_svm(n_train: int, c: float = 1.0):
                      featuresCol="features", labelCol="label")
 
 
-def gradient_boosting(rounds: int = 20, seed: int = 0):
-    """Log-loss boosted depth-3 trees with learning rate 0.1."""
+def gradient_boosting(rounds: int = 1000, seed: int = 0):
+    """Log-loss boosted depth-3 trees with learning rate 0.1.
+
+    Every tenth round is checkpointed, which needs a checkpoint folder (see
+    :func:`rxspark.session.checkpoint_root`); without one the lineage grows with the rounds.
+    """
     return GBTClassifier(maxIter=rounds, maxDepth=3, stepSize=0.1, lossType="logistic", seed=seed,
-                         featuresCol="features", labelCol="label")
+                         checkpointInterval=10, featuresCol="features", labelCol="label")
 
 
 def decision_tree(seed: int = 0):

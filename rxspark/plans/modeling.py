@@ -24,7 +24,7 @@ from rxspark.ml.oversample import smote
 from rxspark.operators import clean
 from rxspark.plans.cohort import KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES, training_table
 from rxspark.plans.reports import latest_case_versions
-from rxspark.session import run_folder, work_root
+from rxspark.session import checkpoint_root, run_folder, work_root
 
 MODEL_NAMES = ("logistic_regression", "knn_classifier", "linear_svm", "rbf_svm", "gradient_boosting",
                "decision_tree", "random_forest", "neural_net", "naive_bayes", "adaboost")
@@ -76,7 +76,7 @@ def rbf_gamma(train: DataFrame, n_features: int) -> float:
     return 1.0 / (n_features * v) if v else 1.0
 
 
-def fit_model(name: str, train: DataFrame, n_features: int, gbt_rounds: int = 20, forest_trees: int = 100,
+def fit_model(name: str, train: DataFrame, n_features: int, gbt_rounds: int = 1000, forest_trees: int = 100,
               seed: int = 0):
     """Fits the named classifier on ``features``/``label`` rows."""
     n = train.count()
@@ -85,6 +85,7 @@ def fit_model(name: str, train: DataFrame, n_features: int, gbt_rounds: int = 20
     if name == "linear_svm":
         return models.SparkModel(name, models.fit_spark(models.linear_svm(n), train), has_probability=False)
     if name == "gradient_boosting":
+        checkpoint_root(train.sparkSession)
         return models.SparkModel(name, models.fit_spark(models.gradient_boosting(gbt_rounds, seed), train))
     if name == "decision_tree":
         return models.SparkModel(name, models.fit_spark(models.decision_tree(seed), train))

@@ -32,6 +32,13 @@ def test_models_score_after_the_session_observed_a_metric(spark, rows, name):
     assert fitted.predict(rows, "caseid").where("prediction in (0, 1)").count() == 60
 
 
+def test_boosting_runs_a_thousand_checkpointed_rounds(rows, monkeypatch):
+    monkeypatch.setattr(models, "fit_spark", lambda estimator, train: estimator)
+    boosting = modeling.fit_model("gradient_boosting", rows, 2).model
+    assert boosting.getMaxIter() == 1000 and boosting.getCheckpointInterval() == 10
+    assert rows.sparkSession.sparkContext.getCheckpointDir()
+
+
 def test_balanced_rows_are_scored_once_each(spark, medium):
     p = modeling.prepare(spark, medium)
     balanced = modeling.oversampled_train(p)
