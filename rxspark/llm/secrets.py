@@ -37,6 +37,11 @@ PLACEHOLDER = re.compile(r"(?i)^(change.?me|example|placeholder|your.*|none|null
 STATEMENT = re.compile(r"""(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|=(?!=)|:(?!/))[ \t]*"""
                        r"""(?P<value>(?:"[^"\n]*"|'[^'\n]*'|[^\s"',;#]+)(?:[ \t]*\+[ \t]*(?:"[^"\n]*"|'[^'\n]*'|[\w.]+))*)""",
                        re.ASCII)
+#: Assignments inside the unquoted value of another one. An unquoted value is only looked at, so that the search goes on
+#: at its start, and ends at the next bracket or assignment, so that no text is read more than twice.
+INNER = re.compile(r"""(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|=(?!=)|:(?!/))[ \t]*"""
+                   r"""(?:(?P<quoted>(?:"[^"\n]*"|'[^'\n]*')(?:[ \t]*\+[ \t]*(?:"[^"\n]*"|'[^'\n]*'|[\w.]+))*)"""
+                   r"""|(?=(?P<open>[^\s"',;#()\[\]{}?&=:]+(?:[ \t]*\+[ \t]*(?:"[^"\n]*"|'[^'\n]*'|[\w.]+))*)))""", re.ASCII)
 TERM = re.compile(r""""(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"'+]+)""")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 THRESHOLD = 0.45
@@ -62,14 +67,24 @@ def literal_score(value: str) -> float:
     return min(1.0, entropy / 4) * (1.0 if mixed > 1 else 0.6)
 
 
+def assignments(text: str) -> Iterator[tuple[str, int, int]]:
+    """Name, value start and value end of every assignment, also of those inside another one's unquoted value."""
+    outer = set()
+    for m in STATEMENT.finditer(text):
+        outer.add(m.start("name"))
+        yield m["name"], *m.span("value")
+    for m in INNER.finditer(text):
+        if m.start("name") not in outer:
+            yield m["name"], *m.span("quoted" if m["quoted"] else "open")
+
+
 def named_literals(text: str) -> list[tuple[int, int, str, float]]:
     """``(start, end, name, score)`` of literals that reach a sensitive name, directly or by way
     of other names."""
     literals, sources, scores = defaultdict(list), defaultdict(set), {}
-    for m in STATEMENT.finditer(text):
-        name = m["name"]
+    for name, first, last in assignments(text):
         scores[name] = name_score(name)
-        for t in TERM.finditer(text, m.start("value"), m.end("value")):
+        for t in TERM.finditer(text, first, last):
             group = t.lastgroup
             literals[name].append((t.start(group), t.end(group), t[group]))
             if group == "bare":
@@ -88,7 +103,12 @@ def named_literals(text: str) -> list[tuple[int, int, str, float]]:
             score = sensitivity * literal_score(value)
             if score >= THRESHOLD and value not in literals and value.strip("${}();") not in literals:
                 found[start, end] = max(found.get((start, end), (0.0, "")), (score, target))
-    return [(s, e, n, score) for (s, e), (score, n) in sorted(found.items())]
+    spans, reach = [], 0
+    for (start, end), (score, target) in sorted(found.items(), key=lambda f: (f[0][0], -f[0][1])):
+        if end > reach:  # else part of a longer literal
+            spans.append((start, end, target, score))
+            reach = end
+    return spans
 
 
 def scan_text(text: str) -> list[tuple[str, int, int, str | None, float]]:

@@ -38,6 +38,14 @@ def test_constants_are_followed_to_sensitive_names():
     assert secrets.scan_text('a = b\nb = a\npwd = a\n') == []
 
 
+@pytest.mark.parametrize("text, secret, name", [  # invented credentials
+    ('db = connect(pwd="Xk29fj3kd")', "Xk29fj3kd", "pwd"), ('const c = {auth:"Xk29fj3kdQ7z"}', "Xk29fj3kdQ7z", "auth"),
+    ("url = db?user=me&pwd=Xk29fj3kd&x=1", "Xk29fj3kd", "pwd"), ('first = pwd = "Xk29fj3kd"', "Xk29fj3kd", "pwd"),
+    ("pwd = Xk29(fj3kd", "Xk29(fj3kd", "pwd")])
+def test_assignments_inside_unquoted_values(text, secret, name):
+    assert [(text[s:e], n) for kind, s, e, n, _ in secrets.scan_text(text) if kind == "named"] == [(secret, name)]
+
+
 def test_long_runs_of_name_characters_are_read_once():
     text = "a.b-" * 100_000 + ' db.token: "q7Xw-91kLmZ"'  # an invented credential
     assert [(kind, text[s:e], name) for kind, s, e, name, _ in secrets.scan_text(text)] == [("named", "q7Xw-91kLmZ", "db.token")]
