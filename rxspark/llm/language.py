@@ -26,6 +26,8 @@ HASHES = np.array([0x9E3779B1, 0x85EBCA6B], np.uint32)
 #: Characters that separate words; all others, and every byte of a longer character, form n-grams.
 IS_WORD = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 UNDETERMINED = "und"
+#: n-grams from which on a text's score tells whether it is in a known language.
+JUDGED_GRAMS = 20
 
 
 @dataclass
@@ -116,9 +118,9 @@ def language_counts(filters: LanguageFilters, flat: np.ndarray, offsets: np.ndar
 
 def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text",
              keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per document: its id, the columns ``keep``, ``lang_pred`` and ``score``.
+    """One row per document: its id, the columns ``keep``, ``lang_pred``, ``score`` and ``grams``.
 
-    ``score`` is the share of the text's n-grams that the language's filter holds. Null texts and
+    ``score`` is the share of the text's ``grams`` n-grams that the language's filter holds. Null texts and
     texts without a letter are ``und`` with score 0. A text with letters but no known n-gram gets the
     first language with score 0. Without any learned language all are ``und``.
     """
@@ -127,20 +129,21 @@ def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id",
     names = [id_col, *keep]
     rows = docs.select(*names, F.lower(text_col).alias("_text"),
                        F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
-    schema = rows.select(*names).schema.add("lang_pred", "string").add("score", "double")
+    schema = rows.select(*names).schema.add("lang_pred", "string").add("score", "double").add("grams", "long")
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         labels = np.array([*known.languages, UNDETERMINED], object)
         for batch in text_blocks(batches, "_text"):
             best, score = np.full(batch.num_rows, len(known.languages)), np.zeros(batch.num_rows)
+            total = np.zeros(batch.num_rows, np.int64)
             if known.languages:
                 counts, total = language_counts(known, *byte_buffer(batch.column("_text")))
                 letters = batch.column("_letters").to_numpy(zero_copy_only=False)
                 best = np.where(letters, counts.argmax(axis=1), len(known.languages))
                 score = np.where(letters, np.clip(counts.max(axis=1) / np.maximum(total, 1), 0, 1), 0.0)
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], pa.array(labels[best], pa.string()),
-                                              pa.array(score)], [*names, "lang_pred", "score"])
+                                              pa.array(score), pa.array(total)], [*names, "lang_pred", "score", "grams"])
 
     return rows.mapInArrow(decide, schema)
 
@@ -149,18 +152,19 @@ def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """The rows of ``docs`` whose text is in a language that the rows themselves teach.
 
     Goes: texts without letters, and those of which less than ``least`` of the n-grams are known in
-    the best language. Where no row names a language nothing can be learned and every row stays.
+    the best language. Texts with fewer than ``JUDGED_GRAMS`` n-grams are too short for that limit and
+    stay if they have letters. Where no row names a language nothing can be learned and every row stays.
     """
     filters = train_filters(docs, text_col, lang_col)
     if not filters.languages:
         return docs
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     return identify(rows, filters, "row", "text").where(
-        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("row.*")
+        (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= least) | (F.col("grams") < JUDGED_GRAMS))).select("row.*")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document of ``root``; a fifth of the documents never trains the filters."""
     docs = read_table(spark, root, "documents").withColumn(
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
-    return identify(docs, train_filters(docs.where("not held_out")), keep=("held_out",))
+    return identify(docs, train_filters(docs.where("not held_out")), keep=("held_out",)).drop("grams")

@@ -63,6 +63,12 @@ def test_languages_of_unseen_documents(spark, medium, docs, nothing):
     assert {r.lang_pred for r in language.identify(docs, language.train_filters(nothing)).collect()} == {"und"}
 
 
+def test_short_texts_with_letters_stay(spark, small):
+    short = spark.createDataFrame([(-1, "Re."), (-2, "A."), (-3, "Qwxzj."), (-4, "12."), (-5, "qxzjwk vvqxj " * 20)], "doc_id long, text string")
+    rows = read_table(spark, small, "documents").select("doc_id", "text", "lang").unionByName(short, allowMissingColumns=True)
+    assert {r.doc_id for r in language.keep_identified(rows).where("doc_id < 0").collect()} == {-1, -2, -3}
+
+
 def test_many_languages_use_more_than_one_plane(spark):
     rows = []
     for k in range(11):
