@@ -27,6 +27,9 @@ from pyspark.sql import types as T
 from rxspark.ml import neighbors
 from rxspark.session import run_folder
 
+#: Most bins of a feature for tree splits. Up to as many different values, every midpoint is a candidate.
+SPLIT_BINS = 10_000
+
 
 def fatal_probability() -> Column:
     """Probability of class 1; zero from a model that was fitted on class 0 alone."""
@@ -87,19 +90,19 @@ def gradient_boosting(rounds: int = 1000, seed: int = 0):
     :func:`rxspark.session.checkpoint_root`); without one the lineage grows with the rounds.
     """
     return GBTClassifier(maxIter=rounds, maxDepth=3, stepSize=0.1, lossType="logistic", seed=seed,
-                         checkpointInterval=10, featuresCol="features", labelCol="label")
+                         checkpointInterval=10, maxBins=SPLIT_BINS, featuresCol="features", labelCol="label")
 
 
 def decision_tree(seed: int = 0):
     """Gini tree grown to purity, capped at Spark's maximum depth of 30."""
-    return DecisionTreeClassifier(impurity="gini", maxDepth=30, minInstancesPerNode=1, seed=seed,
+    return DecisionTreeClassifier(impurity="gini", maxDepth=30, minInstancesPerNode=1, maxBins=SPLIT_BINS, seed=seed,
                                   featuresCol="features", labelCol="label")
 
 
 def random_forest(trees: int = 100, seed: int = 0):
     """Gini trees on bootstrap samples with sqrt(d) features per split."""
     return RandomForestClassifier(numTrees=trees, impurity="gini", maxDepth=30, featureSubsetStrategy="sqrt",
-                                  bootstrap=True, seed=seed, featuresCol="features", labelCol="label")
+                                  bootstrap=True, maxBins=SPLIT_BINS, seed=seed, featuresCol="features", labelCol="label")
 
 
 def neural_net(n_features: int, seed: int = 0):

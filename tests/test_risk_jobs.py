@@ -32,6 +32,13 @@ def test_models_score_after_the_session_observed_a_metric(spark, rows, name):
     assert fitted.predict(rows, "caseid").where("prediction in (0, 1)").count() == 60
 
 
+def test_trees_split_between_any_two_values(spark):
+    data = [(i, Vectors.dense([float(i)]), float(i in (5, 77, 151, 222, 290))) for i in range(300)]
+    table = spark.createDataFrame(data, ["caseid", "features", "label"])
+    fitted = modeling.fit_model("decision_tree", table, 1)
+    assert modeling.score_model(fitted, table, table)[0]["accuracy"] == 1.0
+
+
 def test_boosting_runs_a_thousand_checkpointed_rounds(rows, monkeypatch):
     monkeypatch.setattr(models, "fit_spark", lambda estimator, train: estimator)
     boosting = modeling.fit_model("gradient_boosting", rows, 2).model
