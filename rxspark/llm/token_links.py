@@ -32,6 +32,7 @@ BLOCK_BYTES = 8 << 20
 TEXT_BYTES = 1 << 16
 #: Byte-level vocabularies write these bytes as the character of the same code, all others as U+0100 and following.
 PLAIN_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+OTHER_BYTES = sorted(set(range(256)) - set(PLAIN_BYTES))
 COUNTS = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
 BLOCKS = ("block long, docs array<struct<doc_id:long,n_a:long,n_b:long,n_groups:long,n_links:long,groups_sha256:string>>, "
           "n_pairs long, words_per_doc binary, words binary, links_per_word binary, links binary, pairs binary, held binary")
@@ -41,8 +42,7 @@ MIX = np.uint64(0x9FB21C651E98DF25)
 
 def byte_level(entry: str) -> bytes:
     """The bytes that an entry of a byte-level vocabulary stands for."""
-    other = [b for b in range(256) if b not in PLAIN_BYTES]
-    return bytes(ord(c) if ord(c) < 256 else other[ord(c) - 256] for c in entry)
+    return bytes(ord(c) if ord(c) < 256 else OTHER_BYTES[ord(c) - 256] for c in entry)
 
 
 @dataclass
