@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxspark.llm.buffers import whole_groups
+from rxspark.llm.buffers import BLOCK_BYTES, whole_groups
 from rxspark.llm.store import saved
 
 #: Keys that one range holds on average.
@@ -32,22 +32,22 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table, _ in whole_groups(batches, ["range"]):
-        keys = [unpacked(k, np.uint64) for k in table["keys"].to_pylist()]
-        ends = np.cumsum([len(k) for k in keys])
-        keys = np.concatenate(keys)
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        first = np.concatenate([[True], keys[1:] != keys[:-1]])
-        counts = np.concatenate([unpacked(n, np.int64) for n in table["counts"].to_pylist()])
-        sums = np.add.reduceat(counts[order], np.flatnonzero(first))
-        totals = np.empty(len(keys), np.int64)
-        totals[order] = sums[np.cumsum(first) - 1]
-        marked = np.zeros(table.num_rows, np.int64)
-        marked[0] = ((keys[first] & np.uint64(1) == 0) & (sums > 0)).sum()
-        yield pa.RecordBatch.from_arrays(
-            [table["block"].combine_chunks(), table["range"].combine_chunks(), pa.array(marked),
-             pa.array([packed(t) for t in np.split(totals, ends[:-1])], pa.binary())], ["block", "range", "even_keys", "totals"])
+    for table, starts in whole_groups(batches, ["range"], BLOCK_BYTES):
+        for start, end in zip(starts[:-1], starts[1:]):
+            part = table.slice(start, end - start)
+            keys = [unpacked(k.as_py(), np.uint64) for k in part["keys"]]
+            ends = np.cumsum([len(k) for k in keys])
+            keys = np.concatenate(keys)
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
+            first = np.concatenate([[True], keys[1:] != keys[:-1]])
+            counts = np.concatenate([unpacked(n.as_py(), np.int64) for n in part["counts"]])
+            sums = np.add.reduceat(counts[order], np.flatnonzero(first))
+            even = int(((keys[first] & np.uint64(1) == 0) & (sums > 0)).sum())
+            counts[order] = sums[np.cumsum(first) - 1]
+            yield pa.RecordBatch.from_arrays(
+                [part["block"].combine_chunks(), part["range"].combine_chunks(), pa.array([even] + [0] * (part.num_rows - 1)),
+                 pa.array(map(packed, np.split(counts, ends[:-1])), pa.binary())], ["block", "range", "even_keys", "totals"])
 
 
 def corpus_totals(blocks: DataFrame, count: Callable[[dict], tuple[np.ndarray, np.ndarray]], n_keys: int) -> DataFrame:

@@ -22,12 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxspark.llm.buffers import byte_buffer, text_blocks
+from rxspark.llm.buffers import byte_buffer, distinct, text_blocks
 from rxspark.llm.store import saved
 from rxspark.llm.tally import corpus_totals, packed, totals_of, unpacked, with_totals
 from rxspark.sources.tables import read_table
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 #: Different words are encoded together in texts of about this many bytes.
 TEXT_BYTES = 1 << 16
 #: Byte-level vocabularies write these bytes as the character of the same code, all others as U+0100 and following.
@@ -58,22 +58,26 @@ class Tokenizers:
     b_bytes: list[bytes]
     names: list[str]
 
+    def __post_init__(self):
+        self.sizes = [np.array([len(b) for b in table]) for table in (self.a_bytes, self.b_bytes)]
+
     def encode(self, text: str) -> tuple[list[np.ndarray], list[np.ndarray]] | None:
         """Token ids and the byte after each token, for both, or None if decoded tokens don't give the text.
 
         ``text`` begins with the space.
         """
-        encoding, pieces = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
-        ids = [np.array(encoding.ids, np.int64), np.array([p.id for p in pieces], np.int64)]
+        encoding = self.a.encode(text, add_special_tokens=False)
+        pieces = np.array([(p.id, p.end) for p in self.b.encode(text[1:], return_type="proto").pieces], np.int64).reshape(-1, 2)
+        ids = [np.array(encoding.ids, np.int64), pieces[:, 0]]
         raw = text.encode()
         if any(b"".join(map(table.__getitem__, found.tolist())) != raw for table, found in zip((self.a_bytes, self.b_bytes), ids)):
             return None
-        ends = [np.array([end for _, end in encoding.offsets], np.int64), np.array([p.end for p in pieces], np.int64) + 1]
+        ends = [np.array(encoding.offsets, np.int64)[:, 1], pieces[:, 1] + 1]
         if not text.isascii():
             flat = np.frombuffer(raw, np.uint8)
             ends[0] = np.append(np.flatnonzero(flat & 0xC0 != 0x80), len(flat))[ends[0]]
-            for k, table in enumerate((self.a_bytes, self.b_bytes)):
-                decoded = np.cumsum([len(table[i]) for i in ids[k].tolist()])
+            for k, sizes in enumerate(self.sizes):
+                decoded = np.cumsum(sizes[ids[k]])
                 wide = (flat[ends[k] - 1] > 127) | (flat[decoded - 1] > 127)
                 ends[k] = np.where(wide, decoded, ends[k])
         return ids, ends
@@ -141,7 +145,7 @@ class WordLinks:
             self.bad[group] = True
             return []
         (a, b), (a_ends, b_ends) = found
-        cuts = np.intersect1d(a_ends, b_ends)
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         word = np.searchsorted(np.cumsum([len(w.encode()) for w in mine]), cuts)
         piece_a, piece_b = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
         in_a, in_b = np.bincount(piece_a, minlength=len(cuts)), np.bincount(piece_b, minlength=len(cuts))
@@ -188,9 +192,9 @@ def link_texts(texts: DataFrame, a_file: str, b_file: str) -> DataFrame:
             digests = [sha256(";".join([found.text[w] for w in own[s:e]]).encode()).hexdigest() if e > s else ""
                        for s, e in zip([0, *ends], ends)]
             pairs, link = np.unique(found.links, return_inverse=True)
-            once_doc, once_word = np.divmod(np.unique(doc * len(found.bad) + word), max(len(found.bad), 1))
+            once_doc, once_word = np.divmod(distinct(doc * len(found.bad) + word), max(len(found.bad), 1))
             times = found.n_links[once_word]
-            held = np.unique(np.repeat(once_doc, times) * len(pairs) + link[spread((np.cumsum(found.n_links) - found.n_links)[once_word], times)])
+            held = distinct(np.repeat(once_doc, times) * len(pairs) + link[spread((np.cumsum(found.n_links) - found.n_links)[once_word], times)])
             yield pa.RecordBatch.from_pylist([{
                 "block": task << 32 | number, "n_pairs": len(pairs),
                 "docs": [dict(zip([*COUNTS, "groups_sha256"], row)) for row in zip(batch.column("doc_id").to_pylist(), *sums, digests)],

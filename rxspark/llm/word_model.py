@@ -24,7 +24,7 @@ from rxspark.llm.store import saved
 from rxspark.llm.tally import corpus_totals, packed, totals_of, unpacked, with_totals
 from rxspark.sources.tables import read_table
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Of the blocks that one task makes, every so many-th one is held out to learn the weights.
 HELD_EVERY = 8
 #: Probabilities are counted in steps of this part of a power of two when weights are learned.
