@@ -29,6 +29,8 @@ from rxspark.sources.tables import read_table
 
 MIN_BYTES = 200
 ANCHOR = 64
+#: Texts are sampled in slices of so many bytes that share their edges, at about 90 bytes of memory for each.
+SLICE = 1 << 19
 TILE_BITS = 24
 #: Anchors from which on the windows of a bucket are counted across tasks.
 WIDE = 10_000
@@ -117,19 +119,20 @@ def _texts(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
-def sample_texts(texts: DataFrame) -> DataFrame:
-    """The cover sample of every text, as rows of ``SAMPLE``."""
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
-            found = cover_sample(*byte_buffer(batch.column("text")))
+def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cover sample of ``text_key`` and ``text``, as rows of ``SAMPLE``."""
+    for batch in text_blocks(batches, most=SLICE):
+        flat, offsets = byte_buffer(batch.column("text"))
+        # only a single long text goes on beyond the first slice
+        for start in range(0, max(1, len(flat) - MIN_BYTES + 1), SLICE):
+            part = flat[start:start + SLICE + MIN_BYTES - 1]
+            found = cover_sample(part, offsets if len(part) == len(flat) else np.array([0, len(part)]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("text_key").take(pa.array(found["row"])),
-                 *[pa.array(found[c].astype(np.int32)) for c in ("at", "before", "after")],
+                [batch.column("text_key").take(pa.array(found["row"])), pa.array((found["at"] + start).astype(np.int32)),
+                 *[pa.array(found[c].astype(np.int32)) for c in ("before", "after")],
                  pa.array(found["bucket"]), pa.array(found["stretch"])],
                 ["text_key", "at", "before", "after", "bucket", "stretch"])
 
-    return texts.mapInArrow(sample, SAMPLE)
-
 
 def _wanted(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     """Texts, each once, with the stretches that are read from them."""
@@ -201,16 +204,17 @@ def windows_across_tasks(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             flat, wanted, start, end = _places(batch)
-            every = Fingerprints(flat).all(MIN_BYTES).view(np.int64)
             before = wanted.field("before").to_numpy().astype(np.int64)
-            for k in range(0, len(start), 2_000):
-                s = slice(k, k + 2_000)
+            for k in range(0, len(start), 1_000):
+                s = slice(k, k + 1_000)
                 counts = end[s] - start[s] - MIN_BYTES + 1
                 of = np.repeat(np.arange(len(counts)), counts)
                 step = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+                pieces = Fingerprints(np.concatenate([flat[a:b] for a, b in zip(start[s], end[s])]))
+                place = (np.cumsum(end[s] - start[s]) - end[s] + start[s])[of] + step
                 yield pa.RecordBatch.from_arrays(
                     [*[wanted.field(c)[s].take(pa.array(of)) for c in ("bucket", "stretch", "n")],
-                     pa.array((step - before[s][of]).astype(np.int32)), pa.array(every[start[s][of] + step])],
+                     pa.array((step - before[s][of]).astype(np.int32)), pa.array(pieces.of(place, place + MIN_BYTES).view(np.int64))],
                     ["bucket", "stretch", "n", "step", "print"])
 
     windows = _wanted(texts, stretches).mapInArrow(prints, "bucket long, stretch long, n long, step int, print long")
@@ -248,7 +252,7 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     else, in this text or another; spans may overlap and come in no order.
     """
     texts = _texts(docs, text_col)
-    sample = saved(sample_texts(texts), "cover-sample")
+    sample = saved(texts.mapInArrow(sampled, SAMPLE), "cover-sample")
     shared = sample.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("stretch").alias("a"),
                                           F.max("stretch").alias("b")).where("n > 1")
     members = saved(sample.join(shared.select("bucket", (F.col("a") != F.col("b")).alias("mixed"),

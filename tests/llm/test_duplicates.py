@@ -76,9 +76,10 @@ def test_similar_documents(rows):
     assert kept.columns == rows.columns and kept.count() == len(members)
 
 
-@pytest.mark.parametrize("wide", [repeats.WIDE, 1])
-def test_repeated_strings(rows, wide, monkeypatch):
+@pytest.mark.parametrize("wide, piece", [(repeats.WIDE, repeats.SLICE), (1, 1000)])
+def test_repeated_strings(rows, wide, piece, monkeypatch):
     monkeypatch.setattr(repeats, "WIDE", wide)
+    monkeypatch.setattr(repeats, "SLICE", piece)
     texts = [(r.doc_id, (r.text or "").encode()) for r in rows.collect()]
     seen = Counter(t[k:k + 200] for _, t in texts for k in range(len(t) - 199))
     want = Counter()
@@ -132,3 +133,24 @@ def test_near_copies_in_a_large_group(spark):
     rows = [(k, " ".join([*words, f"own{k}"]), None, None, None) for k in range(700)]
     got = similar_documents(spark.createDataFrame(rows, DOCUMENTS)).collect()
     assert {(r.class_id, r.n_links) for r in got} == {(0, 699)} and len(got) == 700
+
+
+def test_long_texts_are_sampled_in_bounded_memory():
+    """50 MB of text, of which a stretch stands twice."""
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+    data = np.random.default_rng(1).integers(97, 123, 50_000_000).astype(np.uint8)
+    data[40_000_000:40_010_000] = data[5_000_000:5_010_000]
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([data.tobytes().decode()])], ["text_key", "text"])
+    tracemalloc.start()
+    places = {}
+    for part in repeats.sampled([batch]):
+        for at, bucket in zip(part["at"].to_pylist(), part["bucket"].to_pylist()):
+            places.setdefault(bucket, set()).add(at)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    twice = sorted(min(p) for p in places.values() if len(p) > 1)
+    assert 5_000_000 <= twice[0] < 5_000_200 and 5_009_800 < twice[-1] < 5_010_000
+    assert peak < 500_000_000
