@@ -1,6 +1,6 @@
 """Classifiers for the fatal-outcome model, each fitted on a ``features``/``label`` frame.
 
-Spark ML estimators are used where Spark has one. Three are composed from its API:
+Spark ML estimators are used where Spark has one; boosted trees are in :mod:`rxspark.ml.boosting`. Three are composed from its API:
 an RBF-kernel SVM (random Fourier features, Rahimi and Recht 2007, then a linear SVM),
 discrete AdaBoost over histogram-searched stumps (Freund and Schapire 1997) and exact k-nearest
 neighbours (:mod:`rxspark.ml.neighbors`). Every fitted model's ``predict`` returns
@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
+    DecisionTreeClassifier, LinearSVC, LogisticRegression,
     MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -83,16 +83,6 @@ def linear_svm(n_train: int, c: float = 1.0):
                      featuresCol="features", labelCol="label")
 
 
-def gradient_boosting(rounds: int = 1000, seed: int = 0):
-    """Log-loss boosted depth-3 trees with learning rate 0.1.
-
-    Every tenth round is checkpointed, which needs a checkpoint folder (see
-    :func:`rxspark.session.checkpoint_root`); without one the lineage grows with the rounds.
-    """
-    return GBTClassifier(maxIter=rounds, maxDepth=3, stepSize=0.1, lossType="logistic", seed=seed,
-                         checkpointInterval=10, maxBins=SPLIT_BINS, featuresCol="features", labelCol="label")
-
-
 def decision_tree(seed: int = 0):
     """Gini tree grown to purity, capped at Spark's maximum depth of 30."""
     return DecisionTreeClassifier(impurity="gini", maxDepth=30, minInstancesPerNode=1, maxBins=SPLIT_BINS, seed=seed,

@@ -12,19 +12,20 @@ import time
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxspark.ml import evaluate, features, models, split
+from rxspark.ml import boosting, evaluate, features, models, split
 from rxspark.ml import neighbors
 from rxspark.ml.oversample import smote
 from rxspark.operators import clean
 from rxspark.plans.cohort import KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES, training_table
 from rxspark.plans.reports import latest_case_versions
-from rxspark.session import checkpoint_root, run_folder, work_root
+from rxspark.session import run_folder, work_root
 
 MODEL_NAMES = ("logistic_regression", "knn_classifier", "linear_svm", "rbf_svm", "gradient_boosting",
                "decision_tree", "random_forest", "neural_net", "naive_bayes", "adaboost")
@@ -76,6 +77,15 @@ def rbf_gamma(train: DataFrame, n_features: int) -> float:
     return 1.0 / (n_features * v) if v else 1.0
 
 
+def fit_boosted(trains: dict[int, DataFrame], rounds: int = 1000) -> dict[int, boosting.BoostedTrees]:
+    """Boosted trees for several training sets at once; their rows are written first, as boosting reads them often."""
+    spark = next(iter(trains.values())).sparkSession
+    path = os.path.join(run_folder(spark, "boosting_rows"), "rows")
+    rows = [t.select(F.lit(k).alias("model"), vector_to_array("features").alias("x"), "label") for k, t in trains.items()]
+    reduce(DataFrame.unionByName, rows).write.parquet(path)
+    return boosting.fit_boosted_trees(spark.read.parquet(path), rounds)
+
+
 def fit_model(name: str, train: DataFrame, n_features: int, gbt_rounds: int = 1000, forest_trees: int = 100,
               seed: int = 0):
     """Fits the named classifier on ``features``/``label`` rows."""
@@ -85,8 +95,7 @@ def fit_model(name: str, train: DataFrame, n_features: int, gbt_rounds: int = 10
     if name == "linear_svm":
         return models.SparkModel(name, models.fit_spark(models.linear_svm(n), train), has_probability=False)
     if name == "gradient_boosting":
-        checkpoint_root(train.sparkSession)
-        return models.SparkModel(name, models.fit_spark(models.gradient_boosting(gbt_rounds, seed), train))
+        return fit_boosted({0: train}, gbt_rounds)[0]
     if name == "decision_tree":
         return models.SparkModel(name, models.fit_spark(models.decision_tree(seed), train))
     if name == "random_forest":
@@ -173,6 +182,7 @@ def cross_validate(table: DataFrame, names: Sequence[str] = MODEL_NAMES, k: int
                    parallel: int = 8, folds_at_once: int = 2) -> list[tuple]:
     """Stratified k-fold scores per model; features refitted on each fold's training part.
 
+    The boosted trees of all folds are fitted together (:mod:`rxspark.ml.boosting`), before the other models.
     ``folds_at_once`` folds are encoded and cached together, and all their model fits run
     concurrently from ``parallel`` driver threads (Spark runs jobs from several threads
     side by side), the iterative models first since they take longest. Only those folds'
@@ -180,22 +190,23 @@ def cross_validate(table: DataFrame, names: Sequence[str] = MODEL_NAMES, k: int
     """
     folded = split.stratified_folds(table, KEY, LABEL, k, seed).cache()
     per_model = {n: [None] * k for n in names}
-    slow_first = sorted(names, key=lambda n: n not in ("adaboost", "rbf_svm", "linear_svm", "gradient_boosting"))
+    slow_first = sorted(names, key=lambda n: n not in ("adaboost", "rbf_svm", "linear_svm"))
 
     def run(name, f, tr, te, n_features):
-        fitted = fit_model(name, tr, n_features)
+        fitted = boosted[f] if name == "gradient_boosting" else fit_model(name, tr, n_features)
         scored = fitted.predict(te, KEY).join(te.select(KEY, "label"), KEY)
         per_model[name][f] = evaluate.metrics_from_counts(evaluate.confusion_counts(scored, "label"))
 
     try:
+        folds = [Prepared(folded.where(F.col("fold") != f), folded.where(F.col("fold") == f)) for f in range(k)]
+        boosted = fit_boosted({f: p.train for f, p in enumerate(folds)}) if "gradient_boosting" in names else {}
         with ThreadPoolExecutor(max_workers=parallel) as pool:
             for first in range(0, k, folds_at_once):
                 held, jobs = [], []
                 for f in range(first, min(first + folds_at_once, k)):
-                    prep = Prepared(folded.where(F.col("fold") != f), folded.where(F.col("fold") == f))
-                    tr, te = prep.train.cache(), prep.test.cache()
+                    tr, te = folds[f].train.cache(), folds[f].test.cache()
                     held += [tr, te]
-                    jobs += [(name, f, tr, te, prep.n_features) for name in slow_first]
+                    jobs += [(name, f, tr, te, folds[f].n_features) for name in slow_first]
                 jobs.sort(key=lambda j: slow_first.index(j[0]))
                 for fut in [pool.submit(run, *j) for j in jobs]:
                     fut.result()

@@ -39,11 +39,11 @@ def test_trees_split_between_any_two_values(spark):
     assert modeling.score_model(fitted, table, table)[0]["accuracy"] == 1.0
 
 
-def test_boosting_runs_a_thousand_checkpointed_rounds(rows, monkeypatch):
-    monkeypatch.setattr(models, "fit_spark", lambda estimator, train: estimator)
-    boosting = modeling.fit_model("gradient_boosting", rows, 2).model
-    assert boosting.getMaxIter() == 1000 and boosting.getCheckpointInterval() == 10
-    assert rows.sparkSession.sparkContext.getCheckpointDir()
+def test_cross_validation_means(spark, medium):
+    """Ten folds of a thousand rounds each."""
+    table = modeling.training_table(spark, medium)
+    (row,) = modeling.cross_validate(table, ["gradient_boosting"])
+    assert row[:2] == ("gradient_boosting", 10) and 0.5 < row[2] <= 1
 
 
 def test_balanced_rows_are_scored_once_each(spark, medium):
