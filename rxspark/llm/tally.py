@@ -22,13 +22,19 @@ RANGE_KEYS = 1 << 19
 
 
 def packed(values: np.ndarray) -> bytes:
-    """An integer array byte by byte: all lowest bytes, then the next ones. Sorted or small values compress well so."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    """Integers from 0 on, byte by byte: all lowest bytes, then the next ones, as many as the largest needs.
+
+    Sorted or small values compress well so. The first byte is the number of bytes a value.
+    """
+    size = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([size]) + values.view(np.uint8).reshape(len(values), values.itemsize)[:, :size].T.tobytes()
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+    parts = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    whole = np.zeros((parts.shape[1], np.dtype(kind).itemsize), np.uint8)
+    whole[:, :data[0]] = parts.T
+    return whole.view(kind).reshape(-1)
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -181,7 +181,7 @@ def mixture_weights(codes: np.ndarray, counts: np.ndarray, n_words: int) -> np.n
 
 def train_word_model(blocks: DataFrame) -> tuple[WordModel, DataFrame]:
     """The model of the training texts in ``blocks`` (saved :func:`token_blocks`), and the blocks with its counts."""
-    size = blocks.agg(F.sum("train_tokens").alias("n"), F.sum(F.octet_length("tokens") / 4).alias("all")).first()
+    size = blocks.agg(F.sum("train_tokens").alias("n"), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda n, size: n + size)).alias("all")).first()
     totals = corpus_totals(blocks, lambda row: Events(row).counts(), int(size["all"] or 0))
     n_tokens, n_words = int(size.n or 0), int(totals.agg(F.sum("even_keys")).first()[0] or 0)
 
