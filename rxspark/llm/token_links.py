@@ -27,7 +27,7 @@ from rxspark.llm.store import saved
 from rxspark.llm.tally import corpus_totals, packed, totals_of, unpacked, with_totals
 from rxspark.sources.tables import read_table
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 #: Different words are encoded together in texts of about this many bytes.
 TEXT_BYTES = 1 << 16
 #: Byte-level vocabularies write these bytes as the character of the same code, all others as U+0100 and following.
