@@ -10,7 +10,6 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from rxspark.ml import models
 from rxspark.operators import clean
 from rxspark.operators.relational import rows_with_nulls
 from rxspark.plans import modeling
