@@ -143,22 +143,17 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     present = [c for c in cols if q[c][0.5] is not None]
     if not present:
         return spark.createDataFrame([], BOX_SCHEMA)
-    rows = []
-    for c in present:
-        q1, med, q3 = q[c][0.25], q[c][0.5], q[c][0.75]
-        iqr = q3 - q1
-        rows.append((c, q1, med, q3, iqr, q1 - 1.5 * iqr, q3 + 1.5 * iqr))
-    fences = spark.createDataFrame(rows, "column_name string, q1 double, median double, q3 double, "
-                                         "iqr double, lower_fence double, upper_fence double")
-    vals = stats.long_values(df, present).join(F.broadcast(fences), "column_name")
-    inside = F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
-    agg = vals.groupBy("column_name").agg(
-        F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
-        F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
-        F.count_if(~inside).alias("outliers"))
-    return fences.join(agg, "column_name").select(
-        "column_name", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
-        "whisker_low", "whisker_high", F.col("outliers").cast("bigint"))
+    fences = {c: (q[c][0.25] - 1.5 * (q[c][0.75] - q[c][0.25]), q[c][0.75] + 1.5 * (q[c][0.75] - q[c][0.25]))
+              for c in present}
+    measured = []
+    for i, c in enumerate(present):
+        x = stats.number(c)
+        inside = x.between(*fences[c])
+        measured.append(F.struct(F.min(F.when(inside, x)).alias("low"), F.max(F.when(inside, x)).alias("high"),
+                                 F.count_if(~inside).alias("outliers")).alias(f"c{i}"))
+    return spark.createDataFrame(
+        [(c, *q[c].values(), q[c][0.75] - q[c][0.25], *fences[c], *m) for c, m in zip(present, df.agg(*measured).first())],
+        BOX_SCHEMA)
 
 
 BOX_SCHEMA = ("column_name string, q1 double, median double, q3 double, iqr double, "

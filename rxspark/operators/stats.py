@@ -1,22 +1,24 @@
 """Distributed summary statistics: exact quantiles, moments, describe.
 
-Exact quantiles never gather a column into one task. Values are first reduced to
-``(column, value, count)``; those are range-partitioned, each range partition reports its
-total count (a table of partitions x columns, small), and a windowed running sum inside
-each range partition locates the order statistics at the wanted ranks. Only the located
-values (two per requested quantile) reach the driver.
+Exact quantiles never sort a column. One aggregate sketches it, which brackets each wanted order
+statistic between two values. The next one counts exactly what lies below the bracket and gathers or
+sketches what lies inside, so each pass over the data leaves about 0.3 % of the values of the one
+before. Two passes do for millions of rows, four for a trillion. Nothing is shuffled but sketches,
+counts and the few values of the last brackets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rxspark.session import checkpoint_root
+#: Quantiles by which a sketched bracket is narrowed, and how many values of a bracket are gathered.
+STEPS = 1000
+GATHERED = 10_000
 
 
 def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -41,129 +43,116 @@ def long_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return stacked.where(F.col("value").isNotNull())
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    partitions: int | None = None, keep: list | None = None) -> dict[str, dict[float, float | None]]:
+def number(c: str) -> F.Column:
+    """Column ``c`` as a double, NaN taken as NULL."""
+    x = F.col(c).cast("double")
+    return F.when(~F.isnan(x), x)
+
+
+@dataclass(frozen=True)
+class Bracket:
+    """Values strictly between ``low`` and ``high`` (None: no bound); ``few`` if a task can hold them."""
+
+    column: str
+    low: float | None = None
+    high: float | None = None
+    few: bool = False
+
+    def inner(self) -> F.Column:
+        """The column's values inside the bracket, others as NULL."""
+        x, inside = F.col(self.column), F.lit(True)
+        if self.low is not None:
+            inside = inside & (x > self.low)
+        if self.high is not None:
+            inside = inside & (x < self.high)
+        return F.when(inside, x)
+
+    def measures(self, inner: str, steps: F.Column) -> list[F.Column]:
+        """Values below ``low``, at ``low``, inside and at ``high``, then the inner values or quantiles of them."""
+        x = F.col(self.column)
+        return [F.lit(0) if self.low is None else F.count_if(x < self.low),
+                F.lit(0) if self.low is None else F.count_if(x == self.low),
+                F.count(inner),
+                F.lit(0) if self.high is None else F.count_if(x == self.high),
+                F.sort_array(F.collect_list(inner)) if self.few else F.percentile_approx(inner, steps, 10 * STEPS)]
+
+    def locate(self, rank: int, below: int, at_low: int, inside: int, at_high: int,
+               values: list[float] | None) -> float | Bracket:
+        """The value of this rank among the column's values (from 0), or a narrower bracket around it."""
+        at = rank - below - at_low
+        if at < 0:
+            return self.low if rank >= below else Bracket(self.column, None, self.low)
+        if at >= inside:
+            return self.high if at < inside + at_high else Bracket(self.column, self.high, None)
+        if self.few:
+            return values[at]
+        step = at * STEPS // inside  # the sketch is off by a tenth of a step at most
+        return Bracket(self.column, values[step - 1] if step else self.low,
+                       values[step + 2] if step + 2 <= STEPS else self.high, inside * 4 // STEPS <= GATHERED)
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, dict[float, float | None]]:
     """Exact quantiles with linear interpolation between order statistics.
 
-    Returns ``{column: {p: value}}``; a column without values maps every p to None.
-    The work is a shuffle of distinct values, a reliable checkpoint and one windowed pass.
-    When ``keep`` is a list, the checkpointed ``(column_name, value, cnt)`` table is
-    appended to it so that callers can compute more statistics without a new scan.
+    Returns ``{column: {p: value}}``; NULL and NaN are skipped, and a column without values maps every
+    p to None. ``df`` is read once per pass, so it should be cheap to read again.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    cols = list(cols)
-    counts = long_values(df, cols).groupBy("column_name", "value").agg(F.count("*").alias("cnt"))
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = (counts.repartitionByRange(parts, "column_name", "value")
-              .withColumn("pid", F.spark_partition_id())
-              .checkpoint(eager=True))
-    if keep is not None:
-        keep.append(ranged)
-    totals = (ranged.groupBy("pid", "column_name").agg(F.sum("cnt").alias("t"))
-              .collect())
-    per_col: dict[str, list[tuple[int, int]]] = {}
-    for r in totals:
-        per_col.setdefault(r["column_name"], []).append((r["pid"], r["t"]))
-    offsets, targets, n_of = [], [], {}
-    for c, lst in per_col.items():
-        lst.sort()
-        acc = 0
-        for pid, t in lst:
-            offsets.append((int(pid), c, int(acc)))
-            acc += t
-        n_of[c] = acc
+    numbers = df.select(*[number(c).alias(c) for c in dict.fromkeys(cols)])
+    steps = F.expr(f"array({', '.join(f'{k / STEPS}D' for k in range(STEPS + 1))})")
+    sizes: dict[str, int] = {}
+    found: dict[tuple[str, int], float] = {}
+    wanted: dict[Bracket, set[int]] = {Bracket(c): set() for c in cols}
+    while wanted:
+        brackets = list(wanted)
+        inner = numbers.select("*", *[b.inner().alias(f"inside {k}") for k, b in enumerate(brackets)])
+        row = inner.agg(*[F.struct(*b.measures(f"inside {k}", steps)) for k, b in enumerate(brackets)]).first()
+        narrower: dict[Bracket, set[int]] = {}
+        for bracket, measured in zip(brackets, row):
+            c = bracket.column
+            if c not in sizes:
+                sizes[c] = measured[2]
+                wanted[bracket] = {r for p in probs for r in _ranks(sizes[c], p)} if sizes[c] else set()
+            for rank in wanted[bracket]:
+                place = bracket.locate(rank, *measured)
+                if isinstance(place, Bracket):
+                    narrower.setdefault(place, set()).add(rank)
+                else:
+                    found[c, rank] = place
+        wanted = narrower
+    result: dict[str, dict[float, float | None]] = {c: {float(p): None for p in probs} for c in cols}
+    for c in [c for c in cols if sizes[c]]:
         for p in probs:
-            h = (acc - 1) * float(p)
-            for rank in {int(math.floor(h)), int(math.ceil(h))}:
-                targets.append((c, int(rank)))
-    result = {c: {float(p): None for p in probs} for c in cols}
-    if not targets:
-        return result
-    off_df = spark.createDataFrame(offsets, "pid int, column_name string, offset bigint")
-    tgt_df = spark.createDataFrame(sorted(set(targets)), "t_column string, t_rank bigint")
-    w = Window.partitionBy("pid", "column_name").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    located = (ranged.join(F.broadcast(off_df), ["pid", "column_name"])
-               .withColumn("hi_rank", F.col("offset") + F.sum("cnt").over(w) - 1)
-               .withColumn("lo_rank", F.col("hi_rank") - F.col("cnt") + 1))
-    hits = (located.join(F.broadcast(tgt_df),
-                         (F.col("column_name") == F.col("t_column"))
-                         & F.col("t_rank").between(F.col("lo_rank"), F.col("hi_rank")))
-            .select("t_column", "t_rank", "value").collect())
-    at = {(r["t_column"], r["t_rank"]): r["value"] for r in hits}
-    for c, n in n_of.items():
-        for p in probs:
-            h = (n - 1) * float(p)
-            lo, hi = int(math.floor(h)), int(math.ceil(h))
-            v_lo, v_hi = at[(c, lo)], at[(c, hi)]
-            result[c][float(p)] = v_lo + (h - lo) * (v_hi - v_lo)
+            low, high = (found[c, r] for r in _ranks(sizes[c], p))
+            share = (sizes[c] - 1) * float(p) % 1
+            result[c][float(p)] = low if low == high else low + share * (high - low)
     return result
 
 
-def quantile_table(spark: SparkSession, q: dict, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Small ``column_name, <names...>`` table from :func:`exact_quantiles` output."""
-    rows = [(c, *[q[c][float(p)] for p in probs]) for c in q]
-    schema = T.StructType([T.StructField("column_name", T.StringType())]
-                          + [T.StructField(n, T.DoubleType()) for n in names])
-    return spark.createDataFrame(rows, schema)
-
-
-def corrected_skewness(n, m2, m3) -> F.Column:
-    """Bias-corrected sample skewness G1 from population central moments (NULL when n < 3)."""
-    g1 = m3 / F.pow(m2, 1.5)
-    return F.when((n >= 3) & (m2 > 0), g1 * F.sqrt(n * (n - 1)) / (n - 2))
-
-
-def corrected_kurtosis(n, m2, m4) -> F.Column:
-    """Bias-corrected excess kurtosis G2 (NULL when n < 4)."""
-    g2 = m4 / F.pow(m2, 2) - 3
-    return F.when((n >= 4) & (m2 > 0), ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
+def _ranks(n: int, p: float) -> tuple[int, int]:
+    return math.floor((n - 1) * float(p)), math.ceil((n - 1) * float(p))
 
 
-def moments_long(values: DataFrame, key: str = "column_name", value: str = "value") -> DataFrame:
-    """Per key: n, mean, sample deviation, corrected skewness and kurtosis.
+def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column with values: n, mean, sample deviation, corrected skewness and kurtosis.
 
-    Two aggregates: the mean per key first (a small table, broadcast back), then the central
-    moments from deviations, which is numerically stabler than raw power sums.
+    One aggregate over all columns; NULL and NaN are skipped.
     """
-    means = values.groupBy(key).agg(F.count(value).alias("n"), F.avg(value).alias("mean"))
-    d = F.col(value) - F.col("mean")
-    cm = (values.join(F.broadcast(means), key)
-          .groupBy(key, "n", "mean")
-          .agg(F.avg(d * d).alias("m2"), F.avg(d * d * d).alias("m3"),
-               F.avg(d * d * d * d).alias("m4")))
+    parts = {"n": F.count, "mean": F.avg, "stddev": F.stddev_samp, "m2": F.var_pop, "g1": F.skewness, "g2": F.kurtosis}
+    rows = df.agg(*[F.struct(F.lit(c).alias("column_name"), *[f(number(c)).alias(k) for k, f in parts.items()]).alias(f"c{i}")
+                    for i, c in enumerate(cols)])
     n = F.col("n").cast("double")
-    return cm.select(
-        key, F.col("n").cast("bigint").alias("n"), "mean",
-        F.when(F.col("n") >= 2, F.sqrt(F.col("m2") * n / (n - 1))).alias("stddev"),
-        corrected_skewness(n, F.col("m2"), F.col("m3")).alias("skewness"),
-        corrected_kurtosis(n, F.col("m2"), F.col("m4")).alias("kurtosis"),
-    )
-
-
-def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Moments of each column in ``cols``, NULLs skipped; one row per column."""
-    return moments_long(long_values(df, cols))
+    return rows.select(F.inline(F.array(*rows.columns))).where("n > 0").select(
+        "column_name", "n", "mean", "stddev",
+        F.when((n >= 3) & (F.col("m2") > 0), F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)).alias("skewness"),
+        F.when((n >= 4) & (F.col("m2") > 0),
+               ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3))).alias("kurtosis"))
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per column."""
-    spark = df.sparkSession
-    probs = (0.0, 0.25, 0.5, 0.75, 1.0)
-    kept: list = []
-    q = exact_quantiles(df, cols, probs, keep=kept)
-    qt = quantile_table(spark, q, probs, ["min", "q1", "median", "q3", "max"])
-    counts = kept[0].select("column_name", "value", "cnt")
-    means = counts.groupBy("column_name").agg(
-        F.sum("cnt").alias("n"), (F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("mean"))
-    dev = F.col("value") - F.col("mean")
-    basic = (counts.join(F.broadcast(means), "column_name").groupBy("column_name", "n", "mean")
-             .agg(F.sqrt(F.try_divide(F.sum(F.col("cnt") * dev * dev), F.col("n") - 1)).alias("stddev")))
-    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
-    out = (names.join(F.broadcast(basic), "column_name", "left")
-           .join(F.broadcast(qt), "column_name", "left"))
-    return out.select(
-        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "mean",
-        F.when(F.col("n") >= 2, F.col("stddev")).alias("stddev"),
-        "min", "q1", "median", "q3", "max")
+    quartiles = exact_quantiles(df, cols, (0.25, 0.5, 0.75))
+    parts = (F.count, F.avg, F.stddev_samp, F.min, F.max)
+    row = df.agg(*[F.struct(*[f(number(c)).alias(f.__name__) for f in parts]).alias(f"c{i}") for i, c in enumerate(cols)]).first()
+    return df.sparkSession.createDataFrame(
+        [(c, n, mean, stddev, low, *quartiles[c].values(), high) for c, (n, mean, stddev, low, high) in zip(cols, row)],
+        "column_name string, n bigint, mean double, stddev double, min double, q1 double, median double, q3 double, max double")

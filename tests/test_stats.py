@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from rxspark.operators import clean, profile, stats
 
@@ -17,12 +18,30 @@ def frame(spark, values, name="x"):
 def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     vals = [float(v) for v in rng.integers(0, 50, 997)] + [None, None]
-    q = stats.exact_quantiles(frame(spark, vals), ["x"], (0.0, 0.25, 0.5, 0.75, 1.0), partitions=7)
+    q = stats.exact_quantiles(frame(spark, vals), ["x"], (0.0, 0.25, 0.5, 0.75, 1.0))
     arr = np.array([v for v in vals if v is not None])
     for p in (0.0, 0.25, 0.5, 0.75, 1.0):
         assert math.isclose(q["x"][p], float(np.quantile(arr, p)), rel_tol=1e-12)
 
 
+@pytest.mark.parametrize("gathered", [0, 40, 10_000])
+def test_exact_quantiles_with_several_passes(spark, monkeypatch, gathered):
+    """Few values may be gathered, so brackets are narrowed again and again; ties, infinities and NaN included."""
+    monkeypatch.setattr(stats, "GATHERED", gathered)
+    rng = np.random.default_rng(5)
+    columns = {"wide": rng.normal(0, 1e6, 30_000), "ties": rng.choice([1.0, 2.0, 7.5], 30_000, p=[0.5, 0.499, 0.001]),
+               "ends": np.concatenate([[-np.inf, np.inf, np.nan], rng.exponential(3, 29_997)])}
+    df = spark.createDataFrame(pd.DataFrame(columns))
+    probs = (0.0, 0.1, 0.5, 0.75, 0.9995, 1.0)
+    got = stats.exact_quantiles(df, list(columns), probs)
+    for c, values in columns.items():
+        ordered = np.sort(values[~np.isnan(values)])
+        for p in probs:
+            at = (len(ordered) - 1) * p
+            low, high = ordered[math.floor(at)], ordered[math.ceil(at)]
+            assert got[c][p] == (low if low == high else pytest.approx(low + at % 1 * (high - low), rel=1e-12))
+
+
 def test_median_of_reference_list(spark):
     q = stats.exact_quantiles(frame(spark, [1, 2, 3, 4, 10, 50]), ["x"], (0.5,))
     assert q["x"][0.5] == 3.5
