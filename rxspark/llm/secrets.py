@@ -33,16 +33,23 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "sec
 HINT = re.compile("|".join(["passw", "passphrase", "pwd", "secret", "token", "credential", "private", "auth", "key"]),
                   re.IGNORECASE | re.ASCII)
 PLACEHOLDER = re.compile(r"(?i)^(change.?me|example|placeholder|your.*|none|null|true|false|undefined|(.)\2*|<.*>|\$\{.*\}|\{\{.*\}\})$")
-#: A name begins only where a run of name characters does, so that long dotted runs are read once.
-STATEMENT = re.compile(r"""(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|=(?!=)|:(?!/))[ \t]*"""
-                       r"""(?P<value>(?:"[^"\n]*"|'[^'\n]*'|[^\s"',;#]+)(?:[ \t]*\+[ \t]*(?:"[^"\n]*"|'[^'\n]*'|[\w.]+))*)""",
-                       re.ASCII)
+#: Strings in quotes, with escaped quotes inside; a backslash before the last quote may also be plain text.
+QUOTED = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|"[^"\n]*"|'[^'\n]*')"""
+JOINED = rf"(?:[ \t]*\+[ \t]*(?:{QUOTED}|[\w.]+))*"
+#: A name begins only where a run of name characters does, so that long dotted runs are read once. It may be a subscript.
+TARGET = r"""(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)["']?\]?[ \t]*(?::=|=>|=(?!=)|:(?!/))[ \t]*"""
+STATEMENT = re.compile(rf"""{TARGET}(?P<value>(?:{QUOTED}|[^\s"',;#]+){JOINED})""", re.ASCII)
 #: Assignments inside the unquoted value of another one. An unquoted value is only looked at, so that the search goes on
 #: at its start, and ends at the next bracket or assignment, so that no text is read more than twice.
-INNER = re.compile(r"""(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|=(?!=)|:(?!/))[ \t]*"""
-                   r"""(?:(?P<quoted>(?:"[^"\n]*"|'[^'\n]*')(?:[ \t]*\+[ \t]*(?:"[^"\n]*"|'[^'\n]*'|[\w.]+))*)"""
-                   r"""|(?=(?P<open>[^\s"',;#()\[\]{}?&=:]+(?:[ \t]*\+[ \t]*(?:"[^"\n]*"|'[^'\n]*'|[\w.]+))*)))""", re.ASCII)
-TERM = re.compile(r""""(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"'+]+)""")
+INNER = re.compile(rf"""{TARGET}(?:(?P<quoted>{QUOTED}{JOINED})|(?=(?P<open>[^\s"',;#()\[\]{{}}?&=:]+{JOINED})))""", re.ASCII)
+#: Values that stand behind a name without a sign of assignment, or behind its type.
+DECLARED = (
+    re.compile(rf"#[ \t]*define[ \t]+(?P<name>[A-Za-z_]\w*+)[ \t]+(?P<value>{QUOTED})", re.ASCII),
+    re.compile(rf"\bvar[ \t]+(?P<name>[A-Za-z_]\w*+)[ \t]+[\w.*\[\]]++[ \t]*=[ \t]*(?P<value>{QUOTED}{JOINED})", re.ASCII),
+    re.compile(rf"(?<![\w.-])(?P<name>[A-Za-z_]\w*+)[ \t]*:[ \t]*[&\w.<>\[\]?]++(?:[ \t]+\w++)?[ \t]*=[ \t]*(?P<value>{QUOTED}{JOINED})",
+               re.ASCII))
+ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w.:-]*+)(?:\s[^<>\n]*+)?>[ \t]*(?P<value>[^<>\s]++)[ \t]*</(?P=name)>", re.ASCII)
+TERM = re.compile(r""""(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s"'+]+)""")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 THRESHOLD = 0.45
 
@@ -76,6 +83,9 @@ def assignments(text: str) -> Iterator[tuple[str, int, int]]:
     for m in INNER.finditer(text):
         if m.start("name") not in outer:
             yield m["name"], *m.span("quoted" if m["quoted"] else "open")
+    for pattern in DECLARED:
+        for m in pattern.finditer(text):
+            yield m["name"], *m.span("value")
 
 
 def named_literals(text: str) -> list[tuple[int, int, str, float]]:
@@ -89,6 +99,9 @@ def named_literals(text: str) -> list[tuple[int, int, str, float]]:
             literals[name].append((t.start(group), t.end(group), t[group]))
             if group == "bare":
                 sources[name].add(t["bare"].strip("${}();"))
+    for m in ELEMENT.finditer(text):
+        scores[m["name"]] = name_score(m["name"])
+        literals[m["name"]].append((*m.span("value"), m["value"]))
     reached = {n: (s, n) for n, s in scores.items() if s > 0}
     todo = sorted(reached, key=lambda n: scores[n])
     while todo:
