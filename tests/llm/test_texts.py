@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,24 @@ def test_assignments_inside_unquoted_values(text, secret, name):
     assert [(text[s:e], n) for kind, s, e, n, _ in secrets.scan_text(text) if kind == "named"] == [(secret, name)]
 
 
+@pytest.mark.parametrize("text, secret, name", [  # invented credentials
+    ('os.environ["DB_PASSWORD"] = "Xk29-fj3kd"', "Xk29-fj3kd", "DB_PASSWORD"),
+    ("config['db']['pwd'] = 'Xk29-fj3kd'", "Xk29-fj3kd", "pwd"),
+    ('#define DB_PASSWORD "Xk29-fj3kd"', "Xk29-fj3kd", "DB_PASSWORD"),
+    ("<password>Xk29+fj3kd</password>", "Xk29+fj3kd", "password"),
+    ('<db:pwd type="plain"> Xk29-fj3kd </db:pwd>', "Xk29-fj3kd", "db:pwd"),
+    ('var password string = "Xk29-fj3kd"', "Xk29-fj3kd", "password"),
+    ('let pwd: &str = "Xk29-fj3kd";', "Xk29-fj3kd", "pwd"),
+    (r'pwd = "Xk29\"fj3kd"', r'Xk29\"fj3kd', "pwd"), ('pwd = "C:\\Xk29fj3\\"', "C:\\Xk29fj3\\", "pwd")])
+def test_names_in_other_syntax(text, secret, name):
+    assert [(text[s:e], n) for kind, s, e, n, _ in secrets.scan_text(text) if kind == "named"] == [(secret, name)]
+
+
+@pytest.mark.parametrize("unit", ['pwd="', "pwd: a ", "<pwd>", "#define pwd ", 'var pwd x = "\\', "pwd='\\'", '"]: '])
+def test_broken_syntax_is_read_in_linear_time(unit):
+    secrets.scan_text("pwd " + unit * 20_000)
+
+
 def test_long_runs_of_name_characters_are_read_once():
     text = "a.b-" * 100_000 + ' db.token: "q7Xw-91kLmZ"'  # an invented credential
     assert [(kind, text[s:e], name) for kind, s, e, name, _ in secrets.scan_text(text)] == [("named", "q7Xw-91kLmZ", "db.token")]
@@ -122,6 +141,25 @@ def test_benchmark_passages_with_edits(spark, nothing):
     assert decontaminate.find_passages(table, nothing.withColumnRenamed("doc_id", "item_id")).count() == 0
 
 
+@pytest.mark.parametrize("length", [1, 3, 5, 60, 400, 1000, 5000])
+def test_items_of_any_length_are_found_with_edits(length):
+    """Made-up items, a fifth of their words edited."""
+    draw, n = random.Random(length), 10 if length == 5000 else 40
+    word = lambda: f"w{draw.randrange(20_000)}"
+    items = [[word() for _ in range(length)] for _ in range(n)]
+    texts = []
+    for item in items:
+        words = list(item)
+        for _ in range(int(0.2 * length)):
+            at = draw.randrange(len(words))
+            words[at:at + 1] = draw.choice([[], ["other"], [words[at], "more"]])
+        texts.append(" ".join([word() for _ in range(50)] + words + [word() for _ in range(50)]))
+    found = decontaminate.ItemIndex(list(range(n)), [" ".join(i) for i in items]).search(pa.array(texts, pa.large_string()))
+    own = {int(r) for r, i in zip(found["row"], found["item"]) if r == i}
+    assert len(own) >= (n if length < 5 else 0.9 * n)
+    assert all(r == i or length < 5 for r, i in zip(found["row"], found["item"]))
+
+
 def test_edit_distance_finds_the_best_place():
     items, texts = np.array([[1, 2, 3, 4, -2]]), np.array([[9, 9, 1, 2, 7, 3, 4, 9, 1]])
     assert [int(x[0]) for x in decontaminate.edit_distances(items, np.array([4]), texts)] == [1, 2, 7]
@@ -153,6 +191,21 @@ def test_mix_meets_its_targets(spark, which, request):
     assert Counter(map(str, got)) == Counter(map(str, mixing.mix_sources(rows.repartition(3)).collect()))
 
 
+def test_small_sources_meet_their_targets(spark):
+    """One document in each source is larger than the source's target or most of it; small ones fill the rest."""
+    draw = random.Random(4)
+    rows = [(s * 1000 + k, " ".join(["w"] * (4000 if k == 0 else 900 if k < 4 else draw.randint(1, 12))), f"s{s}")
+            for s in range(12) for k in range(600)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    sizes, taken = Counter(), Counter()
+    for r in got:
+        sizes[r.source] += len(r.text.split())
+        taken[r.source] += r.taken
+    weight = {s: 1 + k % 3 for k, s in enumerate(sorted(sizes))}
+    share = sum(sizes.values()) / sum(weight.values())  # no target reaches three times its source's size here
+    assert all(abs(taken[s] - weight[s] * share) <= 0.02 * weight[s] * share for s in sizes)
+
+
 def test_mix_of_nothing(nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
