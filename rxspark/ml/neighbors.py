@@ -1,18 +1,18 @@
-"""k-nearest-neighbour search: exact as a distributed block join, or approximate within blocks of near points.
-
-In the exact search, query rows are split into ``A`` blocks and candidate rows into ``B`` blocks by a hash of
-their key. Each (query block, candidate block) pair is one co-group: query rows are copied
-to the ``B`` pairs of their block and candidate rows to the ``A`` pairs of theirs. Inside a
-co-group NumPy computes the distances and keeps the ``k`` best candidates per query (ties
-by smaller key); a final aggregate per query merges the at most ``k x B`` survivors.
-No task ever holds more than one query block and one candidate block, and nothing passes
-through the driver. The work is quadratic, which is the price of exactness; the approximate search
-(:class:`SpillTree`) is close to linear.
+"""k-nearest-neighbour search in blocks of near points, exact or approximate.
+
+Candidates are cut into blocks by a :class:`SpillTree`, and every query first meets the candidates of its own
+block. The exact search goes on from there: the k-th distance found so far bounds how far a nearer candidate can
+be, so a query only visits those other blocks whose bounding box comes that close. On points that form groups this
+leaves out most blocks; on points without any structure, in many dimensions, it visits them all. The approximate
+search stops after the first block, and lets blocks overlap to make up for it.
+
+Query and candidate rows meet in co-groups of bounded size. Of candidates with equal vectors only those that could
+be chosen take part. The driver sees a bounded sample, and one bounding box per block.
 """
 
 from __future__ import annotations
 
-import math
+import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,25 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _blocks(n: int, rows_per_block: int) -> int:
-    return max(1, math.ceil(n / rows_per_block))
-
-
-def _replicate(df: DataFrame, key: str, own: int, other: int, own_is_query: bool) -> DataFrame:
-    blk = F.pmod(F.xxhash64(F.col(key)), F.lit(own))
-    copies = F.explode(F.sequence(F.lit(0), F.lit(other - 1)))
-    out = df.withColumn("_own", blk).withColumn("_other", copies)
-    if own_is_query:
-        return out.withColumn("_pair", F.col("_own") * other + F.col("_other")).drop("_own", "_other")
-    return out.withColumn("_pair", F.col("_other") * own + F.col("_own")).drop("_own", "_other")
+from rxspark.session import run_folder
 
 
 CELLS = 1 << 22
 
 
-def _topk_rows(qk, qx, ck, cx, cextra, k, exclude_self):
-    """The k nearest candidates of every query, ties by smaller key.
+def _topk_rows(qk, qx, ck, cx, cextra, k):
+    """The k nearest candidates of every query with their squared distance, ties by smaller key.
 
     Distances come from a matrix product for as many queries at a time as keep the matrix at
     ``CELLS`` numbers. Everything within rounding of the k-th distance is then measured exactly.
@@ -48,7 +37,7 @@ def _topk_rows(qk, qx, ck, cx, cextra, k, exclude_self):
     if len(ck) == 0:
         return out
     norms = (cx ** 2).sum(axis=1)
-    nth = min(k + bool(exclude_self), len(ck)) - 1
+    nth = min(k, len(ck)) - 1
     step = max(1, CELLS // len(ck))
     for s in range(0, len(qk), step):
         q = qx[s:s + step]
@@ -57,105 +46,12 @@ def _topk_rows(qk, qx, ck, cx, cextra, k, exclude_self):
         limit = np.partition(rough, nth, axis=1)[:, nth] + 1e-9 * (1 + own + norms.max())
         for i in range(len(q)):
             near = np.flatnonzero(rough[i] <= limit[i])
-            if exclude_self:
-                near = near[ck[near] != qk[s + i]]
             exact = ((q[i] - cx[near]) ** 2).sum(axis=1)
             for j in np.lexsort((ck[near], exact))[:k]:
-                out.append((qk[s + i], float(np.sqrt(exact[j])), ck[near[j]], *[e[near[j]] for e in cextra]))
-    return out
-
-
-def knn_join(queries: DataFrame, candidates: DataFrame, q_key: str, c_key: str, q_vec: str, c_vec: str,
-             k: int = 5, extra: tuple[str, ...] = (), exclude_self: bool = False,
-             rows_per_block: int = 20_000) -> DataFrame:
-    """For each query row, its ``k`` nearest candidates by Euclidean distance.
-
-    ``q_vec`` and ``c_vec`` are ``array<double>`` columns of equal length. Returns
-    ``(q_key, neighbors)`` with ``neighbors`` an array of ``struct(dist, key, extra...)``
-    sorted by (distance, key). With ``exclude_self`` a candidate with the query's key is
-    skipped (self-join).
-    """
-    a = _blocks(queries.count(), rows_per_block)
-    b = _blocks(candidates.count(), rows_per_block)
-    q = _replicate(queries.select(F.col(q_key).alias("_qk"), F.col(q_vec).alias("_qx")), "_qk", a, b, True)
-    c = _replicate(candidates.select(F.col(c_key).alias("_ck"), F.col(c_vec).alias("_cx"),
-                                     *[F.col(e).alias(f"_e{i}") for i, e in enumerate(extra)]), "_ck", b, a, False)
-    ctypes = dict(candidates.dtypes)
-    extra_schema = "".join(f", e{i} {ctypes[e]}" for i, e in enumerate(extra))
-    key_type = dict(queries.dtypes)[q_key]
-    ckey_type = ctypes[c_key]
-    schema = f"qk {key_type}, dist double, ck {ckey_type}{extra_schema}"
-
-    def fn(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        cols = ["qk", "dist", "ck"] + [f"e{i}" for i in range(len(extra))]
-        if qpdf.empty or cpdf.empty:
-            return pd.DataFrame(columns=cols)
-        qx = np.stack(qpdf["_qx"].to_numpy()).astype(float)
-        cx = np.stack(cpdf["_cx"].to_numpy()).astype(float)
-        rows = _topk_rows(qpdf["_qk"].to_numpy(), qx, cpdf["_ck"].to_numpy(), cx,
-                          [cpdf[f"_e{i}"].to_numpy() for i in range(len(extra))], k, exclude_self)
-        return pd.DataFrame(rows, columns=cols)
-
-    part = q.groupBy("_pair").cogroup(c.groupBy("_pair")).applyInPandas(fn, schema)
-    nb = F.struct(F.col("dist"), F.col("ck").alias("key"), *[F.col(f"e{i}").alias(e) for i, e in enumerate(extra)])
-    merged = part.groupBy("qk").agg(F.slice(F.array_sort(F.collect_list(nb)), 1, k).alias("neighbors"))
-    return merged.withColumnRenamed("qk", q_key)
-
-
-def _impute_rows(qk, qx, ck, cx, k, n_feat):
-    """Top-k donors per (query, missing feature) with NaN-aware scaled distance."""
-    out = []
-    q_present = ~np.isnan(qx)
-    c_present = ~np.isnan(cx)
-    for i in range(len(qk)):
-        x = qx[i]
-        both = q_present[i][None, :] & c_present
-        m = both.sum(axis=1)
-        diff = np.where(both, x[None, :] - np.nan_to_num(cx), 0.0)
-        s = (diff ** 2).sum(axis=1)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            dist = np.sqrt(n_feat / np.where(m > 0, m, 1) * s)
-        for f in np.where(~q_present[i])[0]:
-            ok = c_present[:, f] & (m > 0) & (ck != qk[i])
-            idx = np.where(ok)[0]
-            if idx.size == 0:
-                continue
-            order = idx[np.lexsort((ck[idx], dist[idx]))][:k]
-            for j in order:
-                out.append((qk[i], int(f), float(dist[j]), ck[j]))
+                out.append((qk[s + i], float(exact[j]), ck[near[j]], *[e[near[j]] for e in cextra]))
     return out
 
 
-def impute_neighbors(df: DataFrame, key: str, scaled: str, k: int = 5, rows_per_block: int = 20_000) -> DataFrame:
-    """Donor search for imputation: ``(key, f, donors)`` for each missing feature index f.
-
-    ``scaled`` is an ``array<double>`` column with NaN for missing values. Donors have f,
-    share at least one other present feature with the query, and are ranked by
-    sqrt(d / m * sum of squared differences over the m shared features), ties by key.
-    """
-    n_feat = len(df.select(scaled).first()[0])
-    queries = df.where(F.exists(F.col(scaled), lambda v: F.isnan(v)))
-    a = _blocks(queries.count(), rows_per_block)
-    b = _blocks(df.count(), rows_per_block)
-    q = _replicate(queries.select(F.col(key).alias("_qk"), F.col(scaled).alias("_qx")), "_qk", a, b, True)
-    c = _replicate(df.select(F.col(key).alias("_ck"), F.col(scaled).alias("_cx")), "_ck", b, a, False)
-    key_type = dict(df.dtypes)[key]
-    schema = f"qk {key_type}, f int, dist double, ck {key_type}"
-
-    def fn(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or cpdf.empty:
-            return pd.DataFrame(columns=["qk", "f", "dist", "ck"])
-        qx = np.stack(qpdf["_qx"].to_numpy()).astype(float)
-        cx = np.stack(cpdf["_cx"].to_numpy()).astype(float)
-        rows = _impute_rows(qpdf["_qk"].to_numpy(), qx, cpdf["_ck"].to_numpy(), cx, k, n_feat)
-        return pd.DataFrame(rows, columns=["qk", "f", "dist", "ck"])
-
-    part = q.groupBy("_pair").cogroup(c.groupBy("_pair")).applyInPandas(fn, schema)
-    nb = F.struct(F.col("dist"), F.col("ck").alias("key"))
-    return (part.groupBy("qk", "f").agg(F.slice(F.array_sort(F.collect_list(nb)), 1, k).alias("donors"))
-            .withColumnRenamed("qk", key))
-
-
 @dataclass
 class SpillTree:
     """Cuts points into blocks of similar size, with overlaps at the cuts.
@@ -236,36 +132,95 @@ def _grow_trees(candidates: DataFrame, vec: str, rows_per_block: int, sample: in
     return trees
 
 
-def _search_blocks(queries: DataFrame, candidates: DataFrame, trees: dict, k: int, extra: int, schema: str) -> DataFrame:
-    """The k nearest candidates in each query's block, as rows of ``schema``.
+def _compare(queries: DataFrame, candidates: DataFrame, k: int, extra: int, schema: str, rows_per_block: int) -> DataFrame:
+    """The k nearest candidates of every query among those of the same block, as rows of ``schema``.
 
-    Queries with equal vectors are searched once and then joined to the result, so that they don't fill one block.
+    A block that many queries visit is compared in several tasks, each with a part of the queries.
     """
     def fn(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         cols = ["rep", "dist", "ck", *[f"e{i}" for i in range(extra)]]
         rows = [] if qpdf.empty or cpdf.empty else _topk_rows(
             qpdf["_rep"].to_numpy(), np.nan_to_num(np.stack(qpdf["_qx"].to_numpy()).astype(float)), cpdf["_ck"].to_numpy(),
-            np.nan_to_num(np.stack(cpdf["_cx"].to_numpy()).astype(float)), [cpdf[f"_e{i}"].to_numpy() for i in range(extra)],
-            k, False)
+            np.nan_to_num(np.stack(cpdf["_cx"].to_numpy()).astype(float)), [cpdf[f"_e{i}"].to_numpy() for i in range(extra)], k)
         found = pd.DataFrame(rows, columns=cols)
         return found.assign(search=qpdf["_search"].iloc[0] if len(qpdf) else 0)
 
+    at = ["_search", "_block"]
+    parts = queries.groupBy(*at).agg(F.ceil(F.count(F.lit(1)) / rows_per_block).cast("long").alias("_parts"))
+    copies = parts.toDF(*at, "_copies").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
+    q = queries.join(parts, at).withColumn("_part", F.pmod(F.xxhash64("_rep"), "_parts")).drop("_parts")
+    c = candidates.join(copies.drop("_copies"), at)
+    return q.groupBy(*at, "_part").cogroup(c.groupBy(*at, "_part")).applyInPandas(fn, schema)
+
+
+def bounding_boxes(candidates: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per search, the names of its blocks and the least and greatest value of their rows in each dimension."""
+    first = candidates.select(F.size("_cx")).first()
+    sides = {f.__name__: F.array(*[f(F.get("_cx", F.lit(j))) for j in range(first[0] if first else 0)]) for f in (F.min, F.max)}
+    found = candidates.groupBy("_search", "_block").agg(*[e.alias(n) for n, e in sides.items()]).toPandas()
+    return {search: (part["_block"].to_numpy(), np.stack(part["min"].to_numpy()), np.stack(part["max"].to_numpy()))
+            for search, part in found.groupby("_search")}
+
+
+def blocks_in_reach(queries: DataFrame, boxes: dict) -> DataFrame:
+    """Every query once for each block, other than its own, that may hold a candidate within ``_reach`` (squared)."""
+    def visits(batches):
+        for batch in batches:
+            for search, part in batch.groupby("_search"):
+                names, low, high = boxes[search]
+                x = np.stack(part["_qx"].to_numpy()).astype(float)
+                reach = part["_reach"].to_numpy() * (1 + 1e-9) + 1e-12  # ties are decided by key, so rounding must not hide one
+                step = max(1, CELLS // max(1, low.size))
+                for s in range(0, len(x), step):
+                    q = x[s:s + step, None]
+                    gap = (np.maximum(np.maximum(low - q, q - high), 0) ** 2).sum(axis=2)
+                    near = (gap <= reach[s:s + step, None]) & (names != part["_block"].to_numpy()[s:s + step, None])
+                    row, block = np.nonzero(near)
+                    yield part.iloc[s + row].assign(_block=names[block])
+
+    return queries.mapInPandas(visits, queries.schema).drop("_reach")
+
+
+def _search_blocks(queries: DataFrame, candidates: DataFrame, trees: dict, k: int, extra: int, schema: str,
+                   rows_per_block: int, exact: bool) -> DataFrame:
+    """The k nearest candidates of every query, in its own block or (``exact``) in all, as rows of ``schema``; maybe some more.
+
+    Queries with equal vectors are searched once and then joined to the result, so that they don't fill one block.
+    """
     known = queries.where(F.col("_search").isin(list(trees)))
     different = known.groupBy("_search", "_qx").agg(F.min("_qk").alias("_rep"))
-    q = _in_blocks(different, trees, "_qx", False).groupBy("_search", "_block")
-    found = q.cogroup(_in_blocks(candidates, trees, "_cx", True).groupBy("_search", "_block")).applyInPandas(fn, schema)
+    own = _in_blocks(different, trees, "_qx", False)
+    placed = _in_blocks(candidates, trees, "_cx", not exact)
+    if exact and any(tree.sides for tree in trees.values()):
+        folder = run_folder(queries.sparkSession, "neighbor_search")
+
+        def written(df: DataFrame, name: str) -> DataFrame:
+            df.write.parquet(os.path.join(folder, name))
+            return df.sparkSession.read.parquet(os.path.join(folder, name))
+
+        placed = written(placed, "candidates")
+        near = written(_compare(own, placed, k, extra, schema, rows_per_block), "own_block")
+        reach = near.groupBy(F.col("search").alias("_search"), F.col("rep").alias("_rep")).agg(
+            F.when(F.count(F.lit(1)) >= k, F.max("dist")).alias("_reach"))
+        bounded = own.join(reach, ["_search", "_rep"], "left").fillna(float("inf"), subset=["_reach"])
+        far = written(blocks_in_reach(bounded, bounding_boxes(placed)), "visits")
+        found = near.unionByName(_compare(far, placed, k, extra, schema, rows_per_block))
+    else:
+        found = _compare(own, placed, k, extra, schema, rows_per_block)
     asked = known.join(different, ["_search", "_qx"]).select(
         F.col("_search").alias("search"), F.col("_qk").alias("qk"), F.col("_rep").alias("rep"))
     return asked.join(found, ["search", "rep"]).drop("rep")
 
 
-def approx_knn_join(queries: DataFrame, candidates: DataFrame, q_key: str, c_key: str, q_vec: str, c_vec: str,
-                    k: int = 5, extra: tuple[str, ...] = (), exclude_self: bool = False, rows_per_block: int = 4_000,
-                    sample: int = 100_000) -> DataFrame:
-    """Like :func:`knn_join`, but each query only meets the candidates of one block of a :class:`SpillTree`.
+def knn_join(queries: DataFrame, candidates: DataFrame, q_key: str, c_key: str, q_vec: str, c_vec: str,
+             k: int = 5, extra: tuple[str, ...] = (), exclude_self: bool = False, rows_per_block: int = 4_000,
+             sample: int = 100_000, exact: bool = True) -> DataFrame:
+    """For each query row, its ``k`` nearest candidates by Euclidean distance.
 
-    Of candidates with equal vectors only those that could be chosen take part. Work grows with the number of rows
-    instead of its square. ``sample`` bounds the rows from which the driver grows the tree.
+    ``q_vec`` and ``c_vec`` are ``array<double>`` columns of equal length. Returns
+    ``(q_key, neighbors)`` with ``neighbors`` an array of ``struct(dist, key, extra...)``
+    sorted by (distance, key). With ``exclude_self`` a candidate with the query's key is
+    skipped (self-join). ``sample`` bounds the rows from which the driver grows the tree of blocks.
     """
     ctypes = dict(candidates.dtypes)
     types = [ctypes[e] for e in extra]
@@ -274,16 +229,26 @@ def approx_knn_join(queries: DataFrame, candidates: DataFrame, q_key: str, c_key
     q = queries.select(F.lit(0).cast("long").alias("_search"), F.col(q_key).alias("_qk"), F.col(q_vec).alias("_qx"))
     c = _smallest_keys(candidates.select(F.lit(0).cast("long").alias("_search"), F.col(c_key).alias("_ck"), F.col(c_vec).alias("_cx"),
                                          *[F.col(e).alias(f"_e{i}") for i, e in enumerate(extra)]), ["_cx"], "_ck", k + 1)
-    part = _search_blocks(q, c, _grow_trees(c, "_cx", rows_per_block, sample), k + exclude_self, len(extra), schema)
+    part = _search_blocks(q, c, _grow_trees(c, "_cx", rows_per_block, sample), k + exclude_self, len(extra), schema,
+                          rows_per_block, exact)
     if exclude_self:
         part = part.where("ck <> qk")
-    nb = F.struct(F.col("dist"), F.col("ck").alias("key"), *[F.col(f"e{i}").alias(e) for i, e in enumerate(extra)])
+    nb = F.struct(F.sqrt("dist").alias("dist"), F.col("ck").alias("key"), *[F.col(f"e{i}").alias(e) for i, e in enumerate(extra)])
     return part.groupBy("qk").agg(F.slice(F.array_sort(F.collect_list(nb)), 1, k).alias("neighbors")).withColumnRenamed("qk", q_key)
 
 
-def approx_impute_neighbors(df: DataFrame, key: str, scaled: str, k: int = 5, rows_per_block: int = 4_000,
-                            sample: int = 100_000) -> DataFrame:
-    """Like :func:`impute_neighbors`, with donors from the blocks of a :class:`SpillTree`.
+def approx_knn_join(*args, **options) -> DataFrame:
+    """Like :func:`knn_join`, but each query only meets the candidates of one block: work grows with the number of rows."""
+    return knn_join(*args, **options, exact=False)
+
+
+def impute_neighbors(df: DataFrame, key: str, scaled: str, k: int = 5, rows_per_block: int = 4_000,
+                     sample: int = 100_000, exact: bool = True) -> DataFrame:
+    """Donor search for imputation: ``(key, f, donors)`` for each missing feature index f.
+
+    ``scaled`` is an ``array<double>`` column with NaN for missing values. Donors have f,
+    share at least one other present feature with the query, and are ranked by
+    sqrt(d / m * sum of squared differences over the m shared features), ties by key.
 
     A row can only be compared with a donor on the features that both have. So there is one search for
     each set of present features, missing feature and set of shared features that occurs, and its tree
@@ -308,9 +273,14 @@ def approx_impute_neighbors(df: DataFrame, key: str, scaled: str, k: int = 5, ro
     fits = lambda s: (s["q"].bitwiseAND(F.col("_has")) == s["shared"]) & ~F.isnan(F.get("_cx", s["f"]))
     donors = _smallest_keys(rows.select("*", F.explode(F.filter(listed, fits)).alias("s")).select(
         F.col("s.id").alias("_search"), "_ck", shared("_cx").alias("_cx")), ["_search", "_cx"], "_ck", k)
-    part = _search_blocks(asked, donors, _grow_trees(donors, "_cx", rows_per_block, sample), k, 0, schema)
+    part = _search_blocks(asked, donors, _grow_trees(donors, "_cx", rows_per_block, sample), k, 0, schema, rows_per_block, exact)
     searched = F.element_at(listed, (F.col("search") + 1).cast("int"))
-    scale = F.sqrt(F.lit(float(n_feat)) / F.bit_count(searched["shared"]))
-    nb = F.struct((F.col("dist") * scale).alias("dist"), F.col("ck").alias("key"))
+    scale = F.lit(float(n_feat)) / F.bit_count(searched["shared"])
+    nb = F.struct(F.sqrt(scale * F.col("dist")).alias("dist"), F.col("ck").alias("key"))
     return (part.select("qk", searched["f"].alias("f"), nb.alias("nb")).groupBy("qk", "f")
             .agg(F.slice(F.array_sort(F.collect_list("nb")), 1, k).alias("donors")).withColumnRenamed("qk", key))
+
+
+def approx_impute_neighbors(*args, **options) -> DataFrame:
+    """Like :func:`impute_neighbors`, with donors from one block of near rows only."""
+    return impute_neighbors(*args, **options, exact=False)

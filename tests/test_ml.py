@@ -37,6 +37,28 @@ def test_knn_join_matches_brute_force_with_ties(spark):
         assert [(round(a, 9), b) for a, b in got[i]] == [(round(a, 9), b) for a, b in want]
 
 
+def test_knn_join_visits_few_blocks_of_grouped_points_and_stays_exact(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.uniform(0, 100, size=(40, 3))
+    x = centres[np.arange(1200) % 40] + rng.normal(0, 0.5, size=(1200, 3))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "k long, x array<double>")
+    got = {r.k: [n.key for n in r.neighbors]
+           for r in neighbors.knn_join(df, df, "k", "k", "x", "x", 5, exclude_self=True, rows_per_block=60).collect()}
+    distance = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    np.fill_diagonal(distance, np.inf)
+    assert got == {i: np.argsort(row)[:5].tolist() for i, row in enumerate(distance)}
+
+    points = df.selectExpr("0L as _search", "k as _ck", "x as _cx")
+    trees = neighbors._grow_trees(points, "_cx", 60, 10_000)
+    placed = neighbors._in_blocks(points, trees, "_cx", False)
+    reach = np.sort(distance, axis=1)[:, 4]
+    bounds = spark.createDataFrame(list(enumerate(reach.tolist())), "_ck long, _reach double")
+    boxes = neighbors.bounding_boxes(placed)
+    visits = neighbors.blocks_in_reach(placed.join(bounds, "_ck").withColumnRenamed("_cx", "_qx"), boxes).count()
+    assert len(boxes[0][0]) >= 16
+    assert visits < 0.1 * len(x) * len(boxes[0][0])
+
+
 def test_impute_knn_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     n = 40
