@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rxspark.functions.columns import age_in_years, binary_label, weight_in_lbs, zero_to_null
 from rxspark.operators import clean, profile, stats
+from rxspark.operators import relational as rel
 from rxspark.plans.reports import (
     AGE_IN_YEARS_SQL, BUILD_COHORT_SQL, COHORT_COLUMNS, WEIGHT_IN_LBS_SQL, cohort_rows,
 )
@@ -75,6 +76,18 @@ def training_table(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(path)
 
 
+def missing_values(df: DataFrame, key: str) -> DataFrame:
+    """Rows with a NULL in any column: their key, the names of those columns in table order, and how many."""
+    lacking = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in df.columns]))
+    return rel.rows_with_nulls(df, df.columns).select(
+        key, F.array_join(lacking, ",").alias("missing"), F.size(lacking).alias("n"))
+
+
+def incomplete_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Training cases that lack a value, with what they lack, to be completed or left out."""
+    return missing_values(training_table(spark, root), KEY)
+
+
 def complete_case_table_of(cohort: DataFrame) -> DataFrame:
     """Earlier cleaning variant: complete rows only, ages given in years only.
 
@@ -357,3 +370,7 @@ ONE_HOT_ENCODE_SQL = _over_training(" UNION ALL ".join(
     f"SELECT t.caseid, '{c}' AS feature, '{c}_' || v.value AS column_name, "
     f"CAST(coalesce(t.{c} = v.value, false) AS INTEGER) AS indicator "
     f"FROM t, (SELECT DISTINCT {c} AS value FROM t WHERE {c} IS NOT NULL) v" for c in TEXT_FEATURES))
+INCOMPLETE_CASES_SQL = f"""
+SELECT * FROM (SELECT caseid, concat_ws(',', {", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in TRAINING_COLUMNS)}) AS missing,
+                      ({" + ".join(f"({c} IS NULL)::INT" for c in TRAINING_COLUMNS)}) AS n FROM ({TRAINING_TABLE_SQL})) WHERE n > 0
+"""

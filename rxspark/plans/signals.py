@@ -93,6 +93,75 @@ def reaction_signals(spark: SparkSession, root: str) -> DataFrame:
                         cases.join(reac, "primaryid").select("caseid", "reaction").distinct())
 
 
+def clean_name(name: str) -> Column:
+    """A drug name in upper case without blanks and dots at its ends."""
+    return F.trim(F.upper(name), F.lit(" ."))
+
+
+def fatal_drug_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of drugs that share a case, with the share of fatal cases for both and for either without the other.
+
+    Cases without the pair are never visited: their counts are each drug's own less those of the pair.
+    """
+    reports = latest_case_versions(spark, root).select("primaryid", "caseid").distinct()
+    died = read_table(spark, root, "ae_outc").where("outc_cod = 'DE'").select("primaryid").distinct()
+    fatal = reports.join(died, "primaryid").select("caseid").distinct().withColumn("fatal", F.lit(1))
+    drugs = read_table(spark, root, "ae_drug").select("primaryid", clean_name("drugname").alias("drug")).distinct()
+    taken = (reports.join(drugs, "primaryid").select("caseid", "drug").distinct()
+             .join(fatal, "caseid", "left").fillna(0, subset=["fatal"]))
+    single = taken.groupBy("drug").agg(F.count("*").alias("n"), F.sum("fatal").alias("died"))
+    pairs = (taken.toDF("caseid", "drug_a", "fatal").join(taken.toDF("caseid", "drug_b", "_"), "caseid").where("drug_a < drug_b")
+             .groupBy("drug_a", "drug_b").agg(F.count("*").alias("cases"), F.sum("fatal").alias("deaths"))
+             .withColumn("rate", F.col("deaths") / F.col("cases")))
+    for side in "ab":
+        alone = F.try_divide(F.col("died") - F.col("deaths"), F.col("n") - F.col("cases"))
+        pairs = pairs.join(single.withColumnRenamed("drug", f"drug_{side}"), f"drug_{side}") \
+            .withColumn(f"rate_{side}", alone).drop("n", "died")
+    above = [F.col("rate") > F.coalesce(f"rate_{side}", F.lit(0.0)) for side in "ab"]
+    return pairs.select("drug_a", "drug_b", "cases", "deaths", "rate", "rate_a", "rate_b",
+                        ((F.col("cases") >= 3) & above[0] & above[1]).alias("signal"))
+
+
+def surveillance_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Nationwide cases by quarter, drug, sex and outcome with every subtotal, for a dashboard to read.
+
+    A dimension that a subtotal spans shows ``all``; an unknown value shows ``missing``.
+    """
+    year, quarter = _year_quarter("fda_dt")
+    reports = (latest_case_versions(spark, root).where("occr_country = 'US'")
+               .select("primaryid", "caseid", F.concat(year, F.lit("Q"), quarter).alias("quarter"), "sex").distinct())
+    drugs = read_table(spark, root, "ae_drug").select("primaryid", clean_name("drugname").alias("drug")).distinct()
+    outcomes = read_table(spark, root, "ae_outc").select("primaryid", F.col("outc_cod").alias("outcome")).distinct()
+    dimensions = ["quarter", "drug", "sex", "outcome"]
+    cells = (reports.join(drugs, "primaryid", "left").join(outcomes, "primaryid", "left").select(*dimensions, "caseid")
+             .fillna("missing", subset=dimensions).distinct())
+    return cells.cube(*dimensions).agg(F.count_distinct("caseid").alias("cases")).fillna("all", subset=dimensions)
+
+
+def _full_date(number: str) -> Column:
+    """The date of a ``yyyymmdd`` integer; NULL for an incomplete or impossible one."""
+    text = F.col(number).cast("string")
+    return F.when(F.length(text) == 8, F.try_to_timestamp(text, F.lit("yyyyMMdd")).cast("date"))
+
+
+def time_to_onset(spark: SparkSession, root: str) -> DataFrame:
+    """Days from the start of a suspected drug to the adverse event: exact quartiles per drug over its cases.
+
+    The quartiles come from counts per number of days, so a very common drug takes no more memory than others.
+    """
+    events = latest_case_versions(spark, root).select("primaryid", "caseid", _full_date("event_dt").alias("event")).dropna()
+    drugs = (read_table(spark, root, "ae_drug").where(F.col("role_cod").isin("PS", "SS"))
+             .select("primaryid", "drug_seq", clean_name("drugname").alias("drug")))
+    starts = (read_table(spark, root, "ae_ther")
+              .select("primaryid", F.col("dsg_drug_seq").alias("drug_seq"), _full_date("start_dt").alias("start")).dropna())
+    onsets = (events.join(drugs, "primaryid").join(starts, ["primaryid", "drug_seq"])
+              .select("caseid", "drug", F.date_diff("event", "start").alias("days")).where("days >= 0")
+              .groupBy("caseid", "drug").agg(F.min("days").alias("days")))
+    found = onsets.groupBy("drug").agg(F.count("*").alias("cases"), F.percentile("days", [0.25, 0.5, 0.75]).alias("q"),
+                                       F.avg((F.col("days") <= 30).cast("int")).alias("within_30_days"))
+    return found.select("drug", "cases", *[F.col("q")[i].alias(n) for i, n in enumerate(("q1", "median", "q3"))], "within_30_days")
+
+
 def serious_outcome_rates(spark: SparkSession, root: str) -> DataFrame:
     """Share of cohort cases that died or were hospitalised, per drug name and quarter of receipt."""
     rows = cohort_rows(spark, root).select("drugname", *_year_quarter("fda_dt"), "caseid", "outc_cod")
@@ -169,6 +238,43 @@ SELECT drug, reaction, a::BIGINT AS cases, (a / (a+b)) / nullif(c / nullif(c+d,
        coalesce(a >= 3 AND a*(c+d) >= 2*c*(a+b) AND chi >= 4, false) AS signal FROM x
 """
 
+FATAL_DRUG_PAIRS_SQL = f"""
+WITH {_LATEST_SQL},
+ t AS (SELECT DISTINCT caseid, trim(upper(drugname), ' .') AS drug, caseid IN (SELECT caseid FROM latest WHERE primaryid IN
+              (SELECT primaryid FROM ae_outc WHERE outc_cod = 'DE')) AS fatal
+       FROM latest JOIN (SELECT primaryid, drugname FROM ae_drug) USING (primaryid)),
+ s AS (SELECT drug, count(*) AS n, count(*) FILTER (fatal) AS d FROM t GROUP BY 1),
+ p AS (SELECT a.drug AS drug_a, b.drug AS drug_b, count(*) AS cases, count(*) FILTER (a.fatal) AS deaths
+       FROM t a JOIN t b ON a.caseid = b.caseid AND a.drug < b.drug GROUP BY 1, 2),
+ r AS (SELECT p.*, deaths / cases AS rate, (x.d - deaths) / nullif(x.n - cases, 0) AS rate_a,
+              (y.d - deaths) / nullif(y.n - cases, 0) AS rate_b
+       FROM p JOIN s x ON x.drug = drug_a JOIN s y ON y.drug = drug_b)
+SELECT *, cases >= 3 AND rate > coalesce(rate_a, 0) AND rate > coalesce(rate_b, 0) AS signal FROM r
+"""
+
+SURVEILLANCE_CUBE_SQL = f"""
+WITH {_LATEST_SQL},
+ c AS (SELECT l.caseid, (fda_dt // 10000) || 'Q' || ((fda_dt // 100 % 100 + 2) // 3) AS quarter,
+              coalesce(trim(upper(drugname), ' .'), 'missing') AS drug, coalesce(sex, 'missing') AS sex,
+              coalesce(outc_cod, 'missing') AS outcome
+       FROM latest l LEFT JOIN ae_drug d ON d.primaryid = l.primaryid LEFT JOIN ae_outc o ON o.primaryid = l.primaryid
+       WHERE occr_country = 'US')
+SELECT coalesce(quarter, 'all') AS quarter, coalesce(drug, 'all') AS drug, coalesce(sex, 'all') AS sex,
+       coalesce(outcome, 'all') AS outcome, count(DISTINCT caseid) AS cases FROM c GROUP BY CUBE (c.quarter, c.drug, c.sex, c.outcome)
+"""
+
+TIME_TO_ONSET_SQL = f"""
+WITH {_LATEST_SQL},
+ o AS (SELECT l.caseid, trim(upper(drugname), ' .') AS drug, min(date_diff('day', s, e)) AS days
+       FROM (SELECT primaryid, caseid, try_strptime(event_dt::VARCHAR, '%Y%m%d') AS e FROM latest WHERE event_dt >= 10000000) l
+       JOIN ae_drug d ON d.primaryid = l.primaryid AND role_cod IN ('PS', 'SS')
+       JOIN (SELECT primaryid, dsg_drug_seq, try_strptime(start_dt::VARCHAR, '%Y%m%d') AS s FROM ae_ther WHERE start_dt >= 10000000) t
+         ON t.primaryid = l.primaryid AND dsg_drug_seq = drug_seq
+       WHERE date_diff('day', s, e) >= 0 GROUP BY 1, 2)
+SELECT drug, count(*) AS cases, quantile_cont(days, 0.25) AS q1, quantile_cont(days, 0.5) AS median,
+       quantile_cont(days, 0.75) AS q3, avg((days <= 30)::INT) AS within_30_days FROM o GROUP BY 1
+"""
+
 SERIOUS_OUTCOME_RATES_SQL = f"""
 SELECT drugname, fda_dt // 10000 AS year, (fda_dt // 100 % 100 + 2) // 3 AS quarter, count(DISTINCT caseid) AS cases,
        count(DISTINCT caseid) FILTER (outc_cod IN ('DE', 'HO')) AS serious_cases,
