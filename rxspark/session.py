@@ -3,8 +3,8 @@
 Jobs that write intermediate or final tables (snapshots, exports, partitioned copies,
 model folders) write under one shared work folder. On a cluster that folder is the one the
 cluster names in ``spark.checkpoint.dir``; it must be on shared storage so that a lost
-executor's output can be recomputed and re-read. Only when the session has no such setting
-(a local run or a test) does :func:`work_root` create one.
+executor's output can be recomputed and re-read. Without that setting a local session gets a
+folder of its own; on a cluster its executors could not share one, so the jobs refuse to start.
 """
 
 from __future__ import annotations
@@ -46,11 +46,13 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; set to a fresh local one only when unset."""
+    """The cluster's shared checkpoint folder. Where it is unset, a local session gets a fresh one and others fail."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="rxspark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
