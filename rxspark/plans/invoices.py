@@ -47,10 +47,10 @@ def invoice_fields(forms: DataFrame, lines=INVOICE_LINES) -> DataFrame:
 
 def extract_invoice_fields(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Reads recognised-form JSON (one document per line), extracts the fields, stores
-    them as JSON in ``out`` and returns them."""
+    them as gzipped JSON in ``out`` and returns them."""
     forms = spark.read.schema(FORM_SCHEMA).json(path)
     fields = invoice_fields(forms)
-    fields.write.mode("overwrite").json(out)
+    fields.write.mode("overwrite").option("compression", "gzip").json(out)
     return spark.read.schema(fields.schema).json(out)
 
 
