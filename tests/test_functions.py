@@ -107,3 +107,14 @@ def test_load_typed_diverts_rejects_and_honours_limit(spark, tmp_path):
     ok = load_typed(src, schema, str(tmp_path / "t2"), str(tmp_path / "e2"), max_errors=2)
     assert ok.written
     assert sorted(ok.accepted.collect(), key=str) == sorted([(1, 2.5), (None, None), (-7, 3.0)], key=str)
+
+
+def test_frequent_surname_is_shared_among_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from rxspark.plans.clinical import phonetic_join
+    left = spark.createDataFrame([(i, "Smith") for i in range(60)] + [(60, "Pfister"), (61, None)], "id int, name string")
+    right = spark.createDataFrame([(i, "Smyth") for i in range(20)] + [(20, "Ashcraft"), (20, "Pfister"), (20, "Pfister")], "id int, name string")
+    rows = phonetic_join(left, right, "name", pairs=100).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.id, r.id_r) for r in rows) == [(i, j) for i in range(60) for j in range(20)] + [(60, 20)] * 2
+    assert len({r.task for r in rows if r.name == "Smith"}) > 1
