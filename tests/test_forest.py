@@ -55,3 +55,21 @@ def test_many_values_are_cut_at_quantiles(rows):
     wide = rows.select(vector_to_array("features").alias("x"))
     assert [len(c) for c in forest.feature_cuts(wide, 10_000)] == [100, 399]
     assert all(15 <= len(c) <= 20 for c in forest.feature_cuts(wide, 20))
+
+
+def test_stored_forest_scores_as_spark_does(rows, monkeypatch):
+    stored = forest.grow_forest(rows, 12, 10_000)
+    monkeypatch.setattr(forest, "SCORED_ROWS", 150)
+    again = rows.unionByName(rows.where("caseid < 5")).unionByName(rows.where("caseid = 7").selectExpr("CAST(NULL AS BIGINT) caseid", "features", "label"))
+    found = stored.predict(again, "caseid").collect()
+    model = stored.spark_model()
+    expected = chances(model, again)
+    assert len(found) == 406
+    assert all(r.probability == pytest.approx(expected[r.caseid]) and r.prediction == (r.probability >= 0.5) for r in found)
+    assert stored.importances(2) == pytest.approx(model.featureImportances.toArray())
+
+
+def test_scoring_does_not_send_the_forest_with_its_tasks(rows):
+    """Nodes reach the tasks as stored columns, so the plan of a scored table holds no model."""
+    plan = forest.grow_forest(rows, 3, 10_000).predict(rows, "caseid")._jdf.queryExecution().executedPlan().toString()
+    assert "UDF" not in plan
