@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -76,6 +77,17 @@ def test_backtest_never_looks_ahead(spark, tmp_path):
     assert {v[:2] for v in scored[0].values()} == {(2, 30), (3, 60)} and len(scored[0]) == 60
 
 
+def test_quarters_are_fitted_side_by_side(spark, tmp_path, monkeypatch):
+    """Each fit waits for the other one, so fits in turn would end in a broken barrier."""
+    both, fit = Barrier(2, timeout=120), modeling.models.random_forest
+    monkeypatch.setattr(modeling.models, "random_forest", lambda *a: (both.wait(), fit(*a))[1])
+    data = [(i, "maker", float(20 + i % 9), "F", 150.0, "US", "PREDNISONE", "Oral", "U", "U", 1.0, int(i % 3 == 0), 2020, 1 + i // 10) for i in range(30)]
+    cases = spark.createDataFrame(data, "caseid bigint, mfr_sndr string, age_in_yrs double, sex string, wt_in_lbs double, occr_country string, "
+                                  "drugname string, route string, dechal string, rechal string, dose_amt double, outc_cod_DE int, year int, quarter int")
+    scored = modeling.backtest(cases, str(tmp_path / "out"), 3).collect()
+    assert sorted((r.caseid, r.quarter, r.train_cases) for r in scored) == [(i, 1 + i // 10, i // 10 * 10) for i in range(10, 30)]
+
+
 def test_deskew_by_log_or_power(spark):
     right = [0.0] + [1.0] * 20 + [50.0]
     df = spark.createDataFrame([(i, v, -v, float(i)) for i, v in enumerate(right)] + [(99, None, 1.0, 1.0)],
