@@ -221,3 +221,33 @@ def test_adaboost_matches_exhaustive_stumps(spark):
     got = {r.k: r.probability for r in AdaBoost(12).fit(df).predict(df, "k").collect()}
     want = brute_adaboost(x, y, 12)
     assert max(abs(got[i] - want[i]) for i in range(n)) < 1e-9
+
+
+def test_adaboost_rounds_share_a_few_jobs_and_any_number_of_tasks(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    from rxspark.ml.models import AdaBoost
+
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 9, size=(300, 3)).astype(float)
+    y = np.where(rng.random(300) < 0.2, 1 - (x[:, 0] > x[:, 1]), x[:, 0] > x[:, 1])
+    df = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "x array<double>, label double") \
+        .select(array_to_vector("x").alias("features"), "label")
+    spark.sparkContext.setJobGroup("adaboost", "")
+    one = AdaBoost(30).fit(df)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("adaboost")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    three = AdaBoost(30).fit(df, tasks=3)
+    assert len(one.stumps) == 30 and 0 < len(jobs) < 10
+    assert three.stumps == one.stumps and np.allclose(three.alphas, one.alphas)
+
+
+def test_rows_of_one_small_file_are_fitted_by_several_tasks(spark, tmp_path, monkeypatch):
+    from rxspark.plans import modeling
+
+    monkeypatch.setattr(modeling, "PART_ROWS", 100)
+    spark.range(250).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    parts = modeling.cached_in_parts(rows)
+    assert parts.rdd.getNumPartitions() == 3 and sorted(r.id for r in parts.collect()) == list(range(250))
+    assert modeling.cached_in_parts(rows.where("id < 90")).rdd.getNumPartitions() == 1
